@@ -72,7 +72,7 @@ def _daily_by_position(bars: DataFrame, window: int, suffix: str, chunk_rows: in
     tiebreak = [F.col("id").asc()] if "id" in bars.columns else [F.monotonically_increasing_id().asc()]
     positioned, _ = with_global_position(bars, [F.col("token_name").asc_nulls_first(), *bar_order(), *tiebreak])
     halo = max(window - 1, 1)
-    chunk = F.floor(F.col("_pos") / chunk_rows)
+    chunk = F.expr(f"_pos div {int(chunk_rows)}")
     own = positioned.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
     borrowed = (
         positioned.where(F.col("_pos") % chunk_rows >= chunk_rows - halo)

@@ -155,7 +155,11 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Header-only files give no rows; a field a file has no column for is NULL.
     """
-    files = [f.path for f in list_price_files(folder)]
+    return read_price_files(spark, [f.path for f in list_price_files(folder)])
+
+
+def read_price_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The data lines of the given price files (URIs), as :func:`read_landing_folder`."""
     visible = [p for p in files if not _hidden(p)]
     hidden = [p for p in files if _hidden(p)]
     parts = []

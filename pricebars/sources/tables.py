@@ -68,16 +68,23 @@ def run_timestamp(spark: SparkSession, after: datetime | None = None) -> datetim
     return now
 
 
-def append_raw(spark: SparkSession, warehouse: str, bars: DataFrame, name: str = RAW_TABLE) -> DataFrame:
+def append_raw(
+    spark: SparkSession,
+    warehouse: str,
+    bars: DataFrame,
+    name: str = RAW_TABLE,
+    loaded_at: datetime | None = None,
+) -> DataFrame:
     """Append ``bars`` (the eight data columns) to the raw table in one commit.
 
     New rows get unique ids above the largest stored id and one ``loaded_at``
-    later than every stored one.  Returns the appended rows, read back.
+    (by default the run's local time, later than every stored one).  Returns
+    the appended rows, read back.
     """
     path = create_raw_table(spark, warehouse, name)
     stored = spark.read.parquet(path).agg(F.max("id").alias("id"), F.max("loaded_at").alias("loaded_at")).first()
     first_id = (stored["id"] or 0) + 1
-    loaded_at = run_timestamp(spark, stored["loaded_at"])
+    loaded_at = loaded_at or run_timestamp(spark, stored["loaded_at"])
     new_rows = bars.select(
         (F.monotonically_increasing_id() + F.lit(first_id)).alias("id"),
         *BAR_COLUMNS,

@@ -73,10 +73,12 @@ def _daily_by_position(bars: DataFrame, window: int, suffix: str, chunk_rows: in
     positioned, _ = with_global_position(bars, [F.col("token_name").asc_nulls_first(), *bar_order(), *tiebreak])
     halo = max(window - 1, 1)
     chunk = F.expr(f"_pos div {int(chunk_rows)}")
+    last_reader = F.expr(f"(_pos + {halo}) div {int(chunk_rows)}")
     own = positioned.withColumn("_chunk", chunk).withColumn("_halo", F.lit(False))
+    # A row is also halo for every later chunk whose first frame reaches back to it.
     borrowed = (
-        positioned.where(F.col("_pos") % chunk_rows >= chunk_rows - halo)
-        .withColumn("_chunk", chunk + 1)
+        positioned.where(last_reader > chunk)
+        .withColumn("_chunk", F.explode(F.sequence(chunk + 1, last_reader)))
         .withColumn("_halo", F.lit(True))
     )
     order = Window.partitionBy("token_name", "_chunk").orderBy("_pos")

@@ -223,17 +223,17 @@ def crash_recovery(monthly: DataFrame, crash_pct: float = -30, horizon: int = 3,
 
 # --- output order -------------------------------------------------------------
 
-# Presentation order of each layer and report.
+# Presentation order of each layer and report: (column, descending).
 REPORT_ORDER = {
-    "daily_token_prices": [F.col("token_name"), F.col("date")],
-    "weekly_token_summary": [F.col("token_name"), F.col("week_start")],
-    "monthly_token_summary": [F.col("token_name"), F.col("month_start")],
-    "volume_retention": [F.col("token_name"), F.col("month_start")],
-    "volatility_index": [F.col("avg_monthly_volatility").desc(), F.col("token_name")],
-    "crash_recovery": [F.col("token_name"), F.col("months_after_crash")],
+    "daily_token_prices": (("token_name", False), ("date", False)),
+    "weekly_token_summary": (("token_name", False), ("week_start", False)),
+    "monthly_token_summary": (("token_name", False), ("month_start", False)),
+    "volume_retention": (("token_name", False), ("month_start", False)),
+    "volatility_index": (("avg_monthly_volatility", True), ("token_name", False)),
+    "crash_recovery": (("token_name", False), ("months_after_crash", False)),
 }
 
 
 def ordered_output(df: DataFrame, layer: str) -> DataFrame:
     """Sort a report for presentation (a range-partitioned global sort)."""
-    return df.orderBy(*REPORT_ORDER[layer])
+    return df.orderBy(*[F.col(c).desc() if down else F.col(c).asc() for c, down in REPORT_ORDER[layer]])

@@ -1,4 +1,4 @@
-"""DuckDB statements that state what the core layers and reports return.
+"""DuckDB statements that state what the layers, reports and audits return.
 
 They run over the tables registered as views under their own names
 (``loaded_prices``) and are used to check the Spark operators.  DuckDB
@@ -174,3 +174,124 @@ SELECT token_name, crash_month,
             ELSE 'No Recovery' END AS recovery_status
 FROM recovery
 """
+
+DAILY_PRICES_WINDOW_30_SQL = (
+    DAILY_TOKEN_PRICES_SQL.replace("6 PRECEDING", "29 PRECEDING")
+    .replace("rolling_7d_avg_close", "rolling_30d_avg_close")
+    .replace("rolling_7d_volume", "rolling_30d_volume")
+)
+
+PEAK_VOLUME_MONTHS_SQL = f"""
+WITH {_MONTHLY_CTE}
+SELECT token_name, month_start AS peak_month, total_volume AS peak_volume
+FROM monthly m
+WHERE total_volume = (SELECT MAX(total_volume) FROM monthly p WHERE p.token_name = m.token_name)
+"""
+
+ALL_CRASH_MONTHS_SQL = f"""
+WITH {_MONTHLY_CTE}
+SELECT token_name, month_start, month_price_change_pct, avg_close, total_volume
+FROM monthly WHERE month_price_change_pct < -30
+"""
+
+WORST_CRASH_MONTHS_SQL = f"""
+WITH {_MONTHLY_CTE},
+crashes AS (SELECT * FROM monthly WHERE month_price_change_pct < -30)
+SELECT token_name, month_start AS crash_month, month_price_change_pct AS crash_pct,
+       avg_close AS price_at_crash, total_volume AS volume_at_crash
+FROM crashes c
+WHERE month_price_change_pct = (SELECT MIN(month_price_change_pct) FROM crashes d WHERE d.token_name = c.token_name)
+"""
+
+MARKET_MONTH_OVERVIEW_SQL = f"""
+WITH {_MONTHLY_CTE},
+per_month AS (
+    SELECT month_start, COUNT(*) AS tokens, CAST(SUM(total_volume) AS DECIMAL(38,0)) AS total_volume,
+           COUNT(*) FILTER (WHERE month_price_change_pct < -30) AS crash_tokens
+    FROM monthly GROUP BY month_start
+)
+SELECT month_start, tokens, total_volume, crash_tokens,
+       {_decimal(_round_div('CAST(crash_tokens AS HUGEINT) * 10000', 'CAST(tokens AS HUGEINT)'), 2, 'DECIMAL(27,2)')} AS crash_share_pct
+FROM per_month
+"""
+
+DUPLICATE_BARS_SQL = """
+SELECT token_name, date, COUNT(*) AS rows
+FROM loaded_prices GROUP BY token_name, date HAVING COUNT(*) >= 2
+"""
+
+REPEATED_LOADS_SQL = """
+WITH copies AS (
+    SELECT token_name, COUNT(*) AS n, MIN(loaded_at) AS first_loaded, MAX(loaded_at) AS last_loaded
+    FROM loaded_prices
+    GROUP BY token_name, date, open, high, low, close, volume, currency
+    HAVING COUNT(*) >= 2
+)
+SELECT token_name, COUNT(*) AS copy_groups, CAST(SUM(n - 1) AS BIGINT) AS extra_rows,
+       MIN(first_loaded) AS first_loaded, MAX(last_loaded) AS last_loaded
+FROM copies GROUP BY token_name
+"""
+
+PRICE_GAPS_SQL = """
+WITH days AS (SELECT DISTINCT token_name, date FROM loaded_prices),
+pairs AS (SELECT token_name, date AS gap_start, LEAD(date) OVER (PARTITION BY token_name ORDER BY date) AS gap_end FROM days)
+SELECT token_name, gap_start, gap_end, CAST(date_diff('day', gap_start, gap_end) - 1 AS INTEGER) AS missing_days
+FROM pairs WHERE date_diff('day', gap_start, gap_end) > 1
+"""
+
+ZERO_PRICES_SQL = """
+SELECT token_name,
+       COUNT(*) FILTER (WHERE open = 0) AS zero_open_rows,
+       COUNT(*) FILTER (WHERE close = 0) AS zero_close_rows,
+       COUNT(*) FILTER (WHERE open = 0 AND high = 0 AND low = 0 AND close = 0) AS all_zero_rows,
+       COUNT(*) AS rows
+FROM loaded_prices GROUP BY token_name
+HAVING COUNT(*) FILTER (WHERE open = 0 OR close = 0) > 0
+"""
+
+OHLC_INCONSISTENCIES_SQL = """
+WITH counts AS (
+    SELECT token_name,
+           COUNT(*) FILTER (WHERE high < low) AS high_below_low,
+           COUNT(*) FILTER (WHERE open < low OR open > high) AS open_outside,
+           COUNT(*) FILTER (WHERE close < low OR close > high) AS close_outside,
+           COUNT(*) FILTER (WHERE least(open, high, low, close) < 0) AS negative
+    FROM loaded_prices GROUP BY token_name
+)
+SELECT * FROM counts WHERE high_below_low + open_outside + close_outside + negative > 0
+"""
+
+TOKEN_COVERAGE_SQL = """
+SELECT token_name, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS bar_rows,
+       COUNT(DISTINCT date) AS distinct_days, COUNT(DISTINCT date_trunc('month', date)) AS months,
+       CAST(date_diff('day', MIN(date), MAX(date)) + 1 - COUNT(DISTINCT date) AS BIGINT) AS missing_days
+FROM loaded_prices GROUP BY token_name
+"""
+
+LOAD_RUNS_SQL = """
+SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
+       MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
+FROM loaded_prices GROUP BY loaded_at
+"""
+
+# Statements by the query they state, for running over the stored tables.
+BY_QUERY = {
+    "build_daily_prices": DAILY_TOKEN_PRICES_SQL,
+    "build_weekly_summary": WEEKLY_TOKEN_SUMMARY_SQL,
+    "build_monthly_summary": MONTHLY_TOKEN_SUMMARY_SQL,
+    "daily_prices_window_30": DAILY_PRICES_WINDOW_30_SQL,
+    "volume_retention_report": VOLUME_RETENTION_SQL,
+    "volatility_index_report": VOLATILITY_INDEX_SQL,
+    "crash_recovery_report": CRASH_RECOVERY_SQL,
+    "peak_volume_months": PEAK_VOLUME_MONTHS_SQL,
+    "all_crash_months": ALL_CRASH_MONTHS_SQL,
+    "worst_crash_months": WORST_CRASH_MONTHS_SQL,
+    "market_month_overview": MARKET_MONTH_OVERVIEW_SQL,
+    "duplicate_bar_audit": DUPLICATE_BARS_SQL,
+    "repeated_load_audit": REPEATED_LOADS_SQL,
+    "price_gap_audit": PRICE_GAPS_SQL,
+    "zero_price_audit": ZERO_PRICES_SQL,
+    "ohlc_consistency_audit": OHLC_INCONSISTENCIES_SQL,
+    "token_coverage": TOKEN_COVERAGE_SQL,
+    "load_run_history": LOAD_RUNS_SQL,
+}

@@ -9,14 +9,7 @@ from pricebars import jobs
 from pricebars.operators import reference_sql as sql
 from tests.helpers import bag
 
-CASES = [
-    ("build_daily_prices", sql.DAILY_TOKEN_PRICES_SQL),
-    ("build_weekly_summary", sql.WEEKLY_TOKEN_SUMMARY_SQL),
-    ("build_monthly_summary", sql.MONTHLY_TOKEN_SUMMARY_SQL),
-    ("volume_retention_report", sql.VOLUME_RETENTION_SQL),
-    ("volatility_index_report", sql.VOLATILITY_INDEX_SQL),
-    ("crash_recovery_report", sql.CRASH_RECOVERY_SQL),
-]
+CASES = sorted(sql.BY_QUERY.items())
 
 
 def _tables(data_dir):

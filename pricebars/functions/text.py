@@ -19,8 +19,16 @@ PRICE_FIELDS = ("date", "open", "high", "low", "close", "volume", "currency")
 EXTRA_FIELDS = ("marketcap",)
 LANDED_FIELDS = PRICE_FIELDS + EXTRA_FIELDS
 
-# Unicode-aware white space, as Python's str.strip() and re's \s see it.
-_WS = r"(?U)\s"
+# White space as Python's str.isspace() defines it (what str.strip() and re's
+# \s remove): ASCII controls tab to carriage return, the file/group/record/unit
+# separators, space, next line, no-break space and the Unicode space separators.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same characters as the start of a Java regex character class (\x{..} escapes).
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):x}}}" for c in WHITE_SPACE)
 
 
 def missing_to_null(field: Column) -> Column:
@@ -29,11 +37,11 @@ def missing_to_null(field: Column) -> Column:
 
 
 def strip_ws(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space, tabs included.
+    """Remove leading and trailing white space, tabs included.
 
-    Spark's ``trim`` removes only spaces.
+    Spark's one-argument ``trim`` removes only spaces.
     """
-    return F.regexp_replace(text, rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def normalize_currency(currency: Column) -> Column:
@@ -43,7 +51,7 @@ def normalize_currency(currency: Column) -> Column:
 
 def normalize_token_name(name: Column) -> Column:
     """Replace each run of white space or hyphens with one '_'; case is kept."""
-    return F.regexp_replace(name, rf"(?U)[\s\-]+", "_")
+    return F.regexp_replace(name, _WS_CLASS + "\\-]+", "_")
 
 
 def file_base_name(path: Column) -> Column:

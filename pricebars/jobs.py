@@ -37,10 +37,22 @@ def raw_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table(spark, tables_dir, "loaded_prices")
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan Spark could not split over the session's cores.
+
+    A Parquet row group is read by one task, so a small table stored as one
+    row group arrives in one partition and the text parsing that follows
+    would run on one core.  Inputs large enough to matter arrive in many
+    splits and are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def readable_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows of the files a folder load reads."""
     rows = table(spark, tables_dir, "quote_rows")
-    return rows.where(readable_path(F.col("path"), LANDING_FOLDER))
+    return spread_scan(rows.where(readable_path(F.col("path"), LANDING_FOLDER)))
 
 
 def readable_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,14 +93,19 @@ def _missing_price() -> Column:
     return functools.reduce(operator.or_, [F.col(f"_{p}").isNull() for p in PRICE_NAMES])
 
 
-def _to_bars(prepared: DataFrame) -> DataFrame:
-    return prepared.select(
+def _bar_columns() -> list[Column]:
+    """The raw-table columns of a prepared row."""
+    return [
         normalize_token_name(token_from_path(F.col("path"))).alias("token_name"),
         F.to_date("_time").alias("date"),
         *[_price(F.col(f"_{p}_text")).alias(p) for p in PRICE_NAMES],
         _volume(F.col("_volume_text")).alias("volume"),
         F.col("_currency").alias("currency"),
-    )
+    ]
+
+
+def _to_bars(prepared: DataFrame) -> DataFrame:
+    return prepared.select(*_bar_columns())
 
 
 def clean_landed_rows(rows: DataFrame) -> DataFrame:
@@ -108,11 +113,21 @@ def clean_landed_rows(rows: DataFrame) -> DataFrame:
 
     De-duplication is a grouped aggregation on the rule-3 key with map-side
     partial aggregation, so a large group of copies collapses before the
-    shuffle.
+    shuffle.  Rows missing a price are dropped before it: all rows of a
+    rule-3 group share their prices, so the group is dropped either way.
     """
-    prepared = prepare_landed_rows(rows).where(F.col("_time").isNotNull())
-    kept = prepared.dropDuplicates(list(_DEDUP_KEY)).where(~_missing_price())
-    return _to_bars(kept).select(*BAR_COLUMNS)
+    prepared = prepare_landed_rows(rows).where(F.col("_time").isNotNull()).where(~_missing_price())
+    numbers = [_price(F.col(f"_{p}_text")).alias(p) for p in PRICE_NAMES] + [_volume(F.col("_volume_text")).alias("volume")]
+    kept = prepared.select(*_DEDUP_KEY, *numbers).groupBy(*_DEDUP_KEY).agg(
+        *[F.min(name).alias(name) for name in (*PRICE_NAMES, "volume")]
+    )
+    return kept.select(
+        normalize_token_name(token_from_path(F.col("path"))).alias("token_name"),
+        F.to_date("_time").alias("date"),
+        *PRICE_NAMES,
+        "volume",
+        F.col("_currency").alias("currency"),
+    )
 
 
 def tag_landed_rows(rows: DataFrame) -> DataFrame:

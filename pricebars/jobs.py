@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pricebars.functions import readable_path
 from pricebars.operators import audits, cleaning, findings, reports
 from pricebars.operators.approx import approx_distinct_by_month, approx_quantiles_by_key, approx_risk_quartiles
-from pricebars.operators.daily import daily_prices
+from pricebars.operators.daily import daily_prices, with_daily_range
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, weekly_summary
 
@@ -72,7 +72,8 @@ def daily_prices_window_30(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_prices(raw_table(spark, tables_dir))
+    """Daily rows as the roll-ups read them: the range column needs no window."""
+    return with_daily_range(raw_table(spark, tables_dir))
 
 
 def build_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

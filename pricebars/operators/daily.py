@@ -51,6 +51,16 @@ def _daily_columns(order: WindowSpec, window: int, suffix: str) -> list[Column]:
     ]
 
 
+def with_daily_range(raw: DataFrame) -> DataFrame:
+    """Raw bars with ``daily_volatility_pct`` only.
+
+    It is the one daily column the weekly and monthly roll-ups read, and it
+    depends on its own row alone, so roll-ups built from raw bars need no
+    window and no shuffle before their own aggregation.
+    """
+    return raw.withColumn("daily_volatility_pct", pct(F.col("high") - F.col("low"), F.col("open"), 4, PCT4))
+
+
 def _hot_tokens(bars: DataFrame, hot_token_rows: int) -> list[str]:
     """Tokens with more rows than one task should hold (a bounded list)."""
     rows = (

@@ -22,6 +22,7 @@ from pricebars.functions import readable_path
 from pricebars.operators import audits, cleaning, findings, reports
 from pricebars.operators.approx import approx_distinct_by_month, approx_quantiles_by_key, approx_risk_quartiles
 from pricebars.operators.daily import daily_prices, with_daily_range
+from pricebars.operators.drawdown import max_drawdown
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, weekly_summary
 
@@ -119,6 +120,14 @@ def worst_crash_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.worst_crashes(_monthly(spark, tables_dir))
 
 
+def weekly_volume_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekly_volume_retention(weekly_summary(_daily(spark, tables_dir)))
+
+
+def max_drawdown_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return max_drawdown(raw_table(spark, tables_dir))
+
+
 def token_volatility_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.token_volatility_stats(_monthly(spark, tables_dir))
 

@@ -61,7 +61,7 @@ def with_daily_range(raw: DataFrame) -> DataFrame:
     return raw.withColumn("daily_volatility_pct", pct(F.col("high") - F.col("low"), F.col("open"), 4, PCT4))
 
 
-def _hot_tokens(bars: DataFrame, hot_token_rows: int) -> list[str]:
+def hot_tokens(bars: DataFrame, hot_token_rows: int) -> list[str]:
     """Tokens with more rows than one task should hold (a bounded list)."""
     rows = (
         bars.groupBy("token_name")
@@ -122,7 +122,7 @@ def daily_prices(
     suffix = f"{window}d"
     extra = ["id"] if "id" in raw.columns else []
     bars = raw.select(*BAR_COLUMNS, *extra)
-    hot = _hot_tokens(bars, hot_token_rows) if hot_token_rows is not None else []
+    hot = hot_tokens(bars, hot_token_rows) if hot_token_rows is not None else []
     if not hot:
         return _daily_by_token(bars, window, suffix)
     is_hot = F.col("token_name").isin(hot)

@@ -268,6 +268,51 @@ SELECT token_name, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(*) AS
 FROM loaded_prices GROUP BY token_name
 """
 
+WEEKLY_VOLUME_RETENTION_SQL = f"""
+WITH {_DAILY_UNITS},
+weekly AS (SELECT token_name, week_start, total_volume FROM ({_period_sql('week', 'week_start')})),
+peaks AS (
+    SELECT token_name, week_start AS peak_week, total_volume AS peak_volume
+    FROM weekly w
+    WHERE total_volume = (SELECT MAX(total_volume) FROM weekly p WHERE p.token_name = w.token_name)
+)
+SELECT w.token_name, w.week_start, w.total_volume, p.peak_week, p.peak_volume,
+       {_pct('CAST(w.total_volume AS HUGEINT)', 'CAST(p.peak_volume AS HUGEINT)', 2, 'DECIMAL(27,2)')} AS volume_retention_pct,
+       CAST(date_diff('day', p.peak_week, w.week_start) / 7 AS INTEGER) AS weeks_since_peak
+FROM weekly w JOIN peaks p ON w.token_name = p.token_name
+"""
+
+# The peak day is the first day the token closed at its peak close: no earlier
+# bar can reach it, or the running peak would have been set there.
+MAX_DRAWDOWN_SQL = f"""
+WITH peaked AS (
+    SELECT token_name, date, close, open, high, low, volume, currency,
+           MAX(close) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak_close
+    FROM loaded_prices
+),
+scored AS (
+    SELECT *, {_pct(f"{_units('close')} - {_units('peak_close')}", _units('peak_close'), 4, 'DECIMAL(27,4)')} AS drawdown
+    FROM peaked
+),
+troughs AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY token_name ORDER BY drawdown IS NULL, drawdown, {_BAR_ORDER}) AS pick
+    FROM scored
+)
+SELECT t.token_name,
+       (SELECT MIN(b.date) FROM loaded_prices b WHERE b.token_name = t.token_name AND b.close = t.peak_close) AS peak_date,
+       t.peak_close, t.date AS trough_date, t.close AS trough_close, t.drawdown AS max_drawdown_pct,
+       CAST(t.date - (SELECT MIN(b.date) FROM loaded_prices b
+                      WHERE b.token_name = t.token_name AND b.close = t.peak_close) AS INTEGER) AS drawdown_days,
+       r.recovery_date,
+       CAST(r.recovery_date - t.date AS INTEGER) AS recovery_days
+FROM troughs t
+LEFT JOIN LATERAL (
+    SELECT MIN(b.date) AS recovery_date FROM loaded_prices b
+    WHERE t.drawdown < 0 AND b.token_name = t.token_name AND b.date > t.date AND b.close >= t.peak_close
+) r ON TRUE
+WHERE t.pick = 1
+"""
+
 LOAD_RUNS_SQL = """
 SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
        MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
@@ -294,4 +339,6 @@ BY_QUERY = {
     "ohlc_consistency_audit": OHLC_INCONSISTENCIES_SQL,
     "token_coverage": TOKEN_COVERAGE_SQL,
     "load_run_history": LOAD_RUNS_SQL,
+    "weekly_volume_retention": WEEKLY_VOLUME_RETENTION_SQL,
+    "max_drawdown_by_token": MAX_DRAWDOWN_SQL,
 }

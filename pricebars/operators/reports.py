@@ -38,16 +38,21 @@ SINGLE_TASK_RANK_ROWS = 1_000_000
 # --- volume retention ---------------------------------------------------------
 
 
-def peak_volume_months(monthly: DataFrame) -> DataFrame:
-    """Each token's month or months with its largest total volume, ties kept."""
+def _peak_periods(summary: DataFrame, period: str, peak: str) -> DataFrame:
+    """Each token's period or periods with its largest total volume, ties kept."""
     by_volume = Window.partitionBy("token_name").orderBy(F.col("total_volume").desc_nulls_first())
     return (
-        monthly.select("token_name", "month_start", "total_volume", F.rank().over(by_volume).alias("_rank"))
+        summary.select("token_name", period, "total_volume", F.rank().over(by_volume).alias("_rank"))
         .where(F.col("_rank") == 1)
-        .select("token_name", F.col("month_start").alias("peak_month"), F.col("total_volume").alias("peak_volume"))
+        .select("token_name", F.col(period).alias(peak), F.col("total_volume").alias("peak_volume"))
     )
 
 
+def peak_volume_months(monthly: DataFrame) -> DataFrame:
+    """Each token's month or months with its largest total volume, ties kept."""
+    return _peak_periods(monthly, "month_start", "peak_month")
+
+
 def volume_retention(monthly: DataFrame) -> DataFrame:
     """Every token month against every peak month of the same token.
 
@@ -67,6 +72,27 @@ def volume_retention(monthly: DataFrame) -> DataFrame:
     )
 
 
+def weekly_volume_retention(weekly: DataFrame) -> DataFrame:
+    """Every token week against every peak week of the same token.
+
+    The weekly counterpart of ``volume_retention``: it shows whether volume
+    fades within the first weeks after the peak, which whole months hide.
+    ``weeks_since_peak`` is negative before the peak; ``k`` tied peak weeks
+    give ``k`` rows per week.  The weekly table holds at most one row per
+    token and week, so the per-token window stays small.
+    """
+    peaks = _peak_periods(weekly, "week_start", "peak_week")
+    return weekly.select("token_name", "week_start", "total_volume").join(peaks, "token_name").select(
+        "token_name",
+        "week_start",
+        "total_volume",
+        "peak_week",
+        "peak_volume",
+        pct(F.col("total_volume"), F.col("peak_volume"), 2, PCT2).alias("volume_retention_pct"),
+        F.floor(F.datediff("week_start", "peak_week") / 7).cast("int").alias("weeks_since_peak"),
+    )
+
+
 def earliest_peaks(monthly: DataFrame) -> DataFrame:
     """Per token: its earliest peak month, the peak volume and how many months tie."""
     return peak_volume_months(monthly).groupBy("token_name").agg(

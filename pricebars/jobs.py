@@ -128,6 +128,10 @@ def max_drawdown_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return max_drawdown(raw_table(spark, tables_dir))
 
 
+def risk_category_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.risk_category_stability(reports.rolling_risk_categories(_monthly(spark, tables_dir)))
+
+
 def token_volatility_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.token_volatility_stats(_monthly(spark, tables_dir))
 

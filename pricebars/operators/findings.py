@@ -173,3 +173,32 @@ def stable_token_shortlist(
         "strong_recoveries",
     )
 
+
+
+def risk_category_stability(rolling: DataFrame) -> DataFrame:
+    """Per token: how often its rolling risk category changes.
+
+    ``rolling`` is ``rolling_risk_categories``.  Changes are counted between
+    consecutive rated months of the token; ``change_rate_pct`` is the changes
+    as a percentage of those steps (NULL for a token rated once).  A token
+    whose category rarely moves is a steadier anchor than its all-time
+    category alone shows.
+    """
+    by_end = Window.partitionBy("token_name").orderBy("window_end")
+    previous = F.col("_previous")
+    steps = rolling.withColumn("_previous", F.lag("risk_category").over(by_end)).select(
+        "token_name",
+        "window_end",
+        "risk_category",
+        F.when(previous.isNotNull() & (previous != F.col("risk_category")), 1).otherwise(0).alias("_changed"),
+    )
+    return steps.groupBy("token_name").agg(
+        F.count(F.lit(1)).alias("windows_rated"),
+        F.sum("_changed").cast("long").alias("category_changes"),
+        F.countDistinct("risk_category").alias("distinct_categories"),
+        F.min_by("risk_category", "window_end").alias("first_category"),
+        F.max_by("risk_category", "window_end").alias("last_category"),
+    ).withColumn(
+        "change_rate_pct",
+        pct(F.col("category_changes").cast("decimal(20,0)"), (F.col("windows_rated") - 1).cast("decimal(20,0)"), 2, PCT2),
+    )

@@ -313,6 +313,40 @@ LEFT JOIN LATERAL (
 WHERE t.pick = 1
 """
 
+_RISK_LABEL = """CASE {q} WHEN 1 THEN 'High Risk' WHEN 2 THEN 'Medium-High Risk'
+                 WHEN 3 THEN 'Medium-Low Risk' WHEN 4 THEN 'Low Risk' END"""
+
+RISK_CATEGORY_STABILITY_SQL = f"""
+WITH {_MONTHLY_CTE},
+rated AS (
+    SELECT token_name, month_start AS window_end,
+           {_decimal(_round_div(f'SUM({_VOL4}) OVER w', 'COUNT(avg_volatility_pct) OVER w'), 4, 'DECIMAL(27,4)')}
+               AS avg_monthly_volatility,
+           COUNT(*) OVER w AS months_of_data
+    FROM monthly
+    WINDOW w AS (PARTITION BY token_name ORDER BY year(month_start) * 12 + month(month_start)
+                 RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+),
+ranked AS (
+    SELECT token_name, window_end,
+           NTILE(4) OVER (PARTITION BY window_end ORDER BY avg_monthly_volatility DESC, token_name) AS quartile
+    FROM rated
+    WHERE months_of_data >= 3 AND avg_monthly_volatility IS NOT NULL AND avg_monthly_volatility < 100000
+),
+steps AS (
+    SELECT token_name, window_end, quartile,
+           CASE WHEN LAG(quartile) OVER (PARTITION BY token_name ORDER BY window_end) <> quartile
+                THEN 1 ELSE 0 END AS changed
+    FROM ranked
+)
+SELECT token_name, COUNT(*) AS windows_rated, SUM(changed) AS category_changes,
+       COUNT(DISTINCT quartile) AS distinct_categories,
+       {_RISK_LABEL.format(q='arg_min(quartile, window_end)')} AS first_category,
+       {_RISK_LABEL.format(q='arg_max(quartile, window_end)')} AS last_category,
+       {_pct('SUM(changed)', 'COUNT(*) - 1', 2, 'DECIMAL(27,2)')} AS change_rate_pct
+FROM steps GROUP BY token_name
+"""
+
 LOAD_RUNS_SQL = """
 SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
        MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
@@ -341,4 +375,5 @@ BY_QUERY = {
     "load_run_history": LOAD_RUNS_SQL,
     "weekly_volume_retention": WEEKLY_VOLUME_RETENTION_SQL,
     "max_drawdown_by_token": MAX_DRAWDOWN_SQL,
+    "risk_category_stability": RISK_CATEGORY_STABILITY_SQL,
 }

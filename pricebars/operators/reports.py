@@ -177,6 +177,44 @@ def volatility_index(
     )
 
 
+def rolling_risk_categories(
+    monthly: DataFrame, window_months: int = 12, min_months: int = 3, max_volatility: float = 100000
+) -> DataFrame:
+    """The volatility index recomputed on rolling windows of ``window_months`` months.
+
+    A token is rated at the end of every month it has data for, over its
+    months in the ``window_months`` calendar months ending there (eligible
+    with at least ``min_months`` of them and a mean below
+    ``max_volatility``, as in ``volatility_index``).  Quartiles are cut among
+    the tokens rated at the same month, by (mean volatility descending,
+    token ascending).
+
+    The rolling mean is a range window over a month number per token (at most
+    one row per token and month), and each quartile cut holds one row per
+    token rated that month.
+    """
+    month_number = F.year("month_start") * 12 + F.month("month_start")
+    frame = Window.partitionBy("token_name").orderBy("_month").rangeBetween(-(window_months - 1), 0)
+    volatility = F.col("avg_volatility_pct")
+    rated = monthly.select("token_name", "month_start", "avg_volatility_pct", month_number.alias("_month")).select(
+        "token_name",
+        F.col("month_start").alias("window_end"),
+        F.round(
+            F.try_divide(F.sum(volatility).over(frame).cast("decimal(28,4)"), F.count(volatility).over(frame)), 4
+        ).cast(PCT4).alias("avg_monthly_volatility"),
+        F.count(F.lit(1)).over(frame).alias("months_of_data"),
+    )
+    by_end = Window.partitionBy("window_end").orderBy(F.col("avg_monthly_volatility").desc(), F.col("token_name").asc())
+    ranked = eligible_tokens(rated, min_months, max_volatility).withColumn("_quartile", F.ntile(4).over(by_end))
+    return ranked.select(
+        "token_name",
+        "window_end",
+        "avg_monthly_volatility",
+        "months_of_data",
+        _risk_label(F.col("_quartile")).alias("risk_category"),
+    )
+
+
 # --- crash recovery -----------------------------------------------------------
 
 

@@ -24,7 +24,7 @@ from pricebars.operators.approx import approx_distinct_by_month, approx_quantile
 from pricebars.operators.daily import daily_prices, with_daily_range
 from pricebars.operators.drawdown import max_drawdown
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
-from pricebars.operators.rollups import incomplete_weeks, monthly_summary, weekly_summary
+from pricebars.operators.rollups import incomplete_weeks, monthly_summary, single_currency_monthly, weekly_summary
 
 LANDING_FOLDER = "prices"
 
@@ -85,6 +85,10 @@ def build_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_summary(_daily(spark, tables_dir))
 
 
+def currency_normalized_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return single_currency_monthly(_daily(spark, tables_dir))
+
+
 def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_summary(_daily(spark, tables_dir))
 

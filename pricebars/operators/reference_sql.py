@@ -55,15 +55,20 @@ SELECT token_name, date, open, high, low, close, volume, currency,
 FROM bars
 """
 
-# Rows of the daily table with the daily range percentage in units of 1e-4.
-_DAILY_UNITS = f"""
+
+def _daily_units(source: str) -> str:
+    """Rows of the daily table built from ``source``, range percentage in units of 1e-4."""
+    return f"""
 daily AS (
     SELECT token_name, date, open, high, low, close, volume,
            {_round_div(f"({_units('high')} - {_units('low')}) * 1000000", _units('open'))} AS vol_units
-    FROM loaded_prices
+    FROM {source}
 )"""
 
 
+_DAILY_UNITS = _daily_units("loaded_prices")
+
+
 def _period_sql(period: str, key: str) -> str:
     return f"""
     SELECT token_name, CAST(date_trunc('{period}', date) AS DATE) AS {key},
@@ -91,8 +96,10 @@ SELECT token_name, week_start, avg_close, period_low AS week_low, period_high AS
 FROM weeks
 """
 
-_MONTHLY_CTE = f"""
-{_DAILY_UNITS},
+def _monthly_cte(source: str) -> str:
+    """CTEs ending in ``monthly``, the monthly table built from the bars in ``source``."""
+    return f"""
+{_daily_units(source)},
 months AS ({_period_sql('month', 'month_start')}),
 monthly AS (
     SELECT token_name, month_start, avg_close, period_low AS month_low, period_high AS month_high,
@@ -104,6 +111,9 @@ monthly AS (
     FROM months
 )"""
 
+
+_MONTHLY_CTE = _monthly_cte("loaded_prices")
+
 MONTHLY_TOKEN_SUMMARY_SQL = f"""
 WITH {_MONTHLY_CTE}
 SELECT * FROM monthly
@@ -347,6 +357,25 @@ SELECT token_name, COUNT(*) AS windows_rated, SUM(changed) AS category_changes,
 FROM steps GROUP BY token_name
 """
 
+CURRENCY_NORMALIZED_MONTHLY_SQL = f"""
+WITH known AS (
+    SELECT token_name, currency, COUNT(*) AS n FROM loaded_prices
+    WHERE currency IS NOT NULL AND currency <> 'NaN' GROUP BY token_name, currency
+),
+dominant AS (
+    SELECT token_name, arg_min(currency, (-n, currency)) AS quote_currency FROM known GROUP BY token_name
+),
+kept AS (
+    SELECT l.* FROM loaded_prices l LEFT JOIN dominant d ON l.token_name = d.token_name
+    WHERE d.quote_currency IS NULL OR l.currency IS NULL OR l.currency = 'NaN' OR l.currency = d.quote_currency
+),
+{_monthly_cte("kept")}
+SELECT m.token_name, d.quote_currency, m.month_start, m.avg_close, m.month_low, m.month_high, m.total_volume,
+       m.avg_daily_volume, m.avg_volatility_pct, m.max_volatility_pct, m.trading_days, m.month_open_close,
+       m.month_close_close, m.month_price_change_pct
+FROM monthly m LEFT JOIN dominant d ON m.token_name = d.token_name
+"""
+
 LOAD_RUNS_SQL = """
 SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
        MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
@@ -376,4 +405,5 @@ BY_QUERY = {
     "weekly_volume_retention": WEEKLY_VOLUME_RETENTION_SQL,
     "max_drawdown_by_token": MAX_DRAWDOWN_SQL,
     "risk_category_stability": RISK_CATEGORY_STABILITY_SQL,
+    "currency_normalized_monthly": CURRENCY_NORMALIZED_MONTHLY_SQL,
 }

@@ -63,14 +63,16 @@ def weekly_summary(daily: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summary(daily: DataFrame) -> DataFrame:
+def monthly_summary(daily: DataFrame, token_attributes: tuple[str, ...] = ()) -> DataFrame:
     """One row per token and calendar month.
 
     Adds the month's worst day, the close of its first and last bar and the
-    return between them; a one-bar month returns 0.
+    return between them; a one-bar month returns 0.  ``token_attributes`` are
+    columns that depend on the token alone; they are carried through the
+    grouping and follow ``token_name`` in the output.
     """
     return (
-        daily.groupBy("token_name", month_start(F.col("date")).alias("month_start"))
+        daily.groupBy("token_name", *token_attributes, month_start(F.col("date")).alias("month_start"))
         .agg(
             *_period_measures(),
             F.max("daily_volatility_pct").cast(PCT4).alias("max_volatility_pct"),
@@ -87,10 +89,50 @@ def monthly_summary(daily: DataFrame) -> DataFrame:
                 "month_price_change_pct"
             ),
         )
-        .select(*MONTHLY_COLUMNS)
+        .select("token_name", *token_attributes, *MONTHLY_COLUMNS[1:])
     )
 
 
+# Stored spelling of a missing currency besides NULL: the text an earlier
+# loader wrote for a missing value.
+MISSING_CURRENCY_TEXT = "NaN"
+
+
+def _known_currency() -> Column:
+    return F.col("currency").isNotNull() & (F.col("currency") != F.lit(MISSING_CURRENCY_TEXT))
+
+
+def dominant_currencies(bars: DataFrame) -> DataFrame:
+    """Per token: ``quote_currency``, the known currency of most of its rows.
+
+    Ties go to the alphabetically first currency; a token without any known
+    currency has no row.  Both steps are aggregations, the second over at most
+    one row per token and currency.
+    """
+    counts = bars.where(_known_currency()).groupBy("token_name", "currency").agg(F.count(F.lit(1)).alias("_rows"))
+    best = F.min(F.struct(F.negative("_rows").alias("_fewer"), F.col("currency").alias("currency")))
+    return counts.groupBy("token_name").agg(best.getField("currency").alias("quote_currency"))
+
+
+def single_currency_monthly(daily: DataFrame) -> DataFrame:
+    """The monthly table built from each token's rows in its dominant currency.
+
+    Prices in different currencies are never converted, so a monthly mean or
+    volume over mixed rows mixes units.  Rows in another known currency are
+    left out; rows with a missing currency stay, as they cannot be told
+    apart.  ``quote_currency`` follows ``token_name`` (NULL when the token
+    has no known currency, in which case all its rows stay).
+
+    The dominant-currency table has one row per token, so Spark may broadcast
+    it into the join after checking its size; the currency then rides along
+    as a grouping column of the monthly aggregation.
+    """
+    kept = daily.join(dominant_currencies(daily), "token_name", "left").where(
+        F.col("quote_currency").isNull() | ~_known_currency() | (F.col("currency") == F.col("quote_currency"))
+    )
+    return monthly_summary(kept, token_attributes=("quote_currency",))
+
+
 def incomplete_weeks(weekly: DataFrame) -> DataFrame:
     """Weekly rows with ``is_incomplete`` set when fewer than seven rows built them."""
     return weekly.select(

@@ -90,7 +90,14 @@ def prepare_landed_rows(rows: DataFrame) -> DataFrame:
 
 
 def _missing_price() -> Column:
-    return functools.reduce(operator.or_, [F.col(f"_{p}").isNull() for p in PRICE_NAMES])
+    """True when a price field is missing.
+
+    It tests the text rather than the parsed number: a present text that is
+    not a number fails the load anyway, and a filter on the text needs no
+    number parsing (Catalyst pushes the filter below the projection, so a
+    test of the parsed value would parse every price twice).
+    """
+    return functools.reduce(operator.or_, [F.col(f"_{p}_text").isNull() for p in PRICE_NAMES])
 
 
 def _bar_columns() -> list[Column]:

@@ -209,3 +209,14 @@ def test_non_numeric_price_fails_the_load(spark):
     rows = [("prices/X.csv", "2021-01-01", "abc", "1", "1", "1", "1", "USD", None)]
     with pytest.raises(Exception):
         clean_landed_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).where(F.col("open").isNotNull()).collect()
+
+
+def test_rows_dropped_earlier_never_fail_on_a_bad_price(spark):
+    # Made-up rows: a bad day, then a missing close, each with a non-numeric open.
+    rows = [
+        ("prices/X.csv", "2021-02-30", "abc", "1", "1", "1", "1", "USD", None),
+        ("prices/X.csv", "2021-01-02", "abc", "1", "1", "NA", "1", "USD", None),
+        ("prices/X.csv", "2021-01-03", "1", "1", "1", "1", "1", "USD", None),
+    ]
+    got = clean_landed_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
+    assert [str(r.date) for r in got] == ["2021-01-03"]

@@ -3,9 +3,12 @@
 Both are one hash-partitioned aggregation by (token, period) with map-side
 partial aggregation, so a hot token is pre-aggregated before the shuffle and
 each reducer group holds one token-period.  The month's first and last close
-come from ``min``/``max`` over a (date, close) struct in the same aggregation:
-the first bar of a month is its earliest date, and on a repeated first day the
-smallest close, which is the first bar in the daily table's bar order.
+come from ``min``/``max`` of one decimal key per bar that orders like
+(day, close), in the same aggregation: the first bar of a month is its
+earliest date, and on a repeated first day the smallest close, which is the
+first bar in the daily table's bar order.  A fixed-width key keeps the
+aggregation hash-based; a struct key would make Spark sort every input
+partition before aggregating it.
 """
 
 from __future__ import annotations
@@ -26,6 +29,31 @@ from pricebars.functions import (
 from pricebars.schema import MONTHLY_COLUMNS, WEEKLY_COLUMNS
 
 
+# The (day, close) key is day * 10^21 + close * 10^8 + 10^20.  A decimal(20,8)
+# close times 10^8 lies strictly between -10^20 and 10^20, so the shifted close
+# fills [0, 2 * 10^20) and never reaches the day's digits.
+_DAY_SHIFT = 10**21
+_CLOSE_OFFSET = 10**20
+_CLOSE_SCALE = 10**8
+
+
+def _whole(value: int, precision: int) -> Column:
+    """An integer constant as a ``decimal(precision, 0)``."""
+    return F.lit(str(value)).cast(f"decimal({precision},0)")
+
+
+def _day_close_key() -> Column:
+    """One decimal that orders bars by day, then close."""
+    unscaled = (F.col("close") * _whole(_CLOSE_SCALE, 9)).cast("decimal(21,0)") + _whole(_CLOSE_OFFSET, 21)
+    return F.unix_date("date").cast("decimal(8,0)") * _whole(_DAY_SHIFT, 22) + unscaled
+
+
+def _close_of_key(key: Column) -> Column:
+    """The close a ``_day_close_key`` was built from."""
+    unscaled = F.pmod(key, _whole(_DAY_SHIFT, 22)) - _whole(_CLOSE_OFFSET, 21)
+    return (unscaled / _whole(_CLOSE_SCALE, 9)).cast(PRICE)
+
+
 def _period_measures() -> list[Column]:
     volume = volume_decimal(F.col("volume"))
     return [
@@ -76,8 +104,8 @@ def monthly_summary(daily: DataFrame, token_attributes: tuple[str, ...] = ()) ->
         .agg(
             *_period_measures(),
             F.max("daily_volatility_pct").cast(PCT4).alias("max_volatility_pct"),
-            F.min(F.struct("date", "close")).getField("close").alias("_first_close"),
-            F.max(F.struct("date", "close")).getField("close").alias("_last_close"),
+            _close_of_key(F.min(_day_close_key())).alias("_first_close"),
+            _close_of_key(F.max(_day_close_key())).alias("_last_close"),
         )
         .select(
             "*",

@@ -19,8 +19,8 @@ each chunk's own maximum is aggregated, a window over the (few) chunks of the
 token gives the maximum of all earlier chunks, and each row combines that with
 the cumulative maximum inside its chunk, so no task holds more than one chunk.
 The trough is a per-token aggregation (partial aggregation before the
-shuffle), checkpointed to the session's ``spark.checkpoint.dir`` because the
-recovery reads it again: an equi-join of the bars on token followed by a
+shuffle), checkpointed to the session's ``spark.checkpoint.dir`` (when one is
+named) because the recovery reads it again: an equi-join of the bars on token followed by a
 minimum.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions import PCT4, pct
 from pricebars.operators.daily import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_TOKEN_ROWS, bar_order, hot_tokens
-from pricebars.operators.sequence import checkpoint_dir, with_global_position
+from pricebars.operators.sequence import reuse_once, with_global_position
 from pricebars.schema import BAR_COLUMNS, BAR_ORDER
 
 DRAWDOWN_COLUMNS = (
@@ -119,8 +119,7 @@ def max_drawdown(
     )
     # The troughs (one row per token) are read twice below; checkpointing them
     # keeps the sort of every bar from running a second time.
-    checkpoint_dir(raw.sparkSession)
-    troughs = troughs.checkpoint(eager=True)
+    troughs = reuse_once(troughs)
     fell = troughs.where(F.col("max_drawdown_pct") < 0).select("token_name", "trough_date", "peak_close")
     recovered = (
         raw.select("token_name", "date", "close")

@@ -19,7 +19,7 @@ from pricebars.functions import (
     pct,
     rounded_stddev,
 )
-from pricebars.operators.sequence import quantile_group, with_global_position
+from pricebars.operators.sequence import quantile_group, reuse_once, with_global_position
 
 # Risk category of each volatility quartile, most volatile first.
 RISK_CATEGORIES = ("High Risk", "Medium-High Risk", "Medium-Low Risk", "Low Risk")
@@ -152,6 +152,9 @@ def volatility_quartiles(eligible: DataFrame, single_task_rows: int = SINGLE_TAS
     (avg_monthly_volatility descending, token_name ascending); quartile sizes
     differ by at most one, larger quartiles first."""
     order = [F.col("avg_monthly_volatility").desc(), F.col("token_name").asc()]
+    # Counted first, then ranked: checkpointing keeps the monthly roll-up
+    # behind it from running twice.
+    eligible = reuse_once(eligible)
     tokens = eligible.count()
     if tokens <= single_task_rows:
         return eligible.withColumn("volatility_quartile", F.ntile(4).over(Window.orderBy(*order)))

@@ -37,6 +37,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
+def reuse_once(df: DataFrame) -> DataFrame:
+    """``df`` written once to the session's shared checkpoint folder, for a
+    small result that is read more than once (or counted, then used).
+
+    Later uses read the checkpoint instead of recomputing its lineage.  When
+    the session names no checkpoint folder, ``df`` is returned as it is and
+    each use recomputes it: slower, with the same rows.
+    """
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def with_global_position(df: DataFrame, order: Sequence[Column | str], name: str = "_pos") -> tuple[DataFrame, int]:
     """Add ``name``, the row's 0-based position in ``order``; also return the row count.
 

@@ -20,8 +20,8 @@ token gives the maximum of all earlier chunks, and each row combines that with
 the cumulative maximum inside its chunk, so no task holds more than one chunk.
 The trough is a per-token aggregation (partial aggregation before the
 shuffle), checkpointed to the session's ``spark.checkpoint.dir`` (when one is
-named) because the recovery reads it again: an equi-join of the bars on token followed by a
-minimum.
+named) because the recovery reads it again: an equi-join of the bars on token
+followed by a minimum.
 """
 
 from __future__ import annotations

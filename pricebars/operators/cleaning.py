@@ -14,7 +14,8 @@ file has it, marketcap.  The rules, in order:
 
 The token is the file name less ``.csv`` with each run of white space or
 hyphens replaced by ``_``.  Prices are rounded half away from zero to 8
-places; a price too large for ``decimal(20,8)`` fails the load.
+places; a price too large for ``decimal(20,8)`` fails the load, and so does a
+price or volume that is not a number, unless rule 1 or rule 4 drops its row.
 
 Rows of different files are never compared, so a load can be split by file.
 """
@@ -47,11 +48,15 @@ DUPLICATE = "duplicate"
 MISSING_PRICE = "missing_price"
 
 
-def _number(text: Column, name: str) -> Column:
-    """The text as a double for comparing rows; a non-numeric value fails the load."""
+def _number(text: Column, name: str, kept: Column) -> Column:
+    """The text as a double for comparing rows.
+
+    A non-numeric value fails the load when ``kept`` holds (the row has all
+    four prices); on a row that rule 4 drops anyway it compares as missing.
+    """
     value = text.try_cast("double")
     failure = F.raise_error(F.concat(F.lit(f"not a number in {name}: "), text))
-    return F.when(text.isNotNull() & value.isNull(), failure).otherwise(value)
+    return F.when(kept & text.isNotNull() & value.isNull(), failure).otherwise(value)
 
 
 def _price(text: Column) -> Column:
@@ -77,11 +82,12 @@ def prepare_landed_rows(rows: DataFrame) -> DataFrame:
         name: (missing_to_null(F.col(name)) if name in present else F.lit(None).cast("string"))
         for name in LANDED_FIELDS
     }
+    all_prices = functools.reduce(operator.and_, [fields[name].isNotNull() for name in PRICE_NAMES])
     return rows.select(
         "*",
         *[F.lit(None).cast("string").alias(name) for name in LANDED_FIELDS if name not in present],
         parse_bar_time(fields["date"]).alias("_time"),
-        *[_number(fields[name], name).alias(f"_{name}") for name in (*PRICE_NAMES, "volume")],
+        *[_number(fields[name], name, all_prices).alias(f"_{name}") for name in (*PRICE_NAMES, "volume")],
         F.coalesce(fields["marketcap"].try_cast("double").cast("string"), fields["marketcap"]).alias("_marketcap"),
         normalize_currency(fields["currency"]).alias("_currency"),
         fields["volume"].alias("_volume_text"),

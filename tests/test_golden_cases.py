@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pricebars.operators.cleaning import clean_landed_rows
+from pricebars.operators.cleaning import clean_landed_rows, kept_bars, rejected_rows, tag_landed_rows
 from pricebars.operators.daily import daily_prices
 from pricebars.operators.reports import crash_recovery, volatility_index, volume_retention
 from pricebars.operators.rollups import monthly_summary, weekly_summary
@@ -220,3 +220,24 @@ def test_rows_dropped_earlier_never_fail_on_a_bad_price(spark):
     ]
     got = clean_landed_rows(spark.createDataFrame(rows, LANDED_SCHEMA)).collect()
     assert [str(r.date) for r in got] == ["2021-01-03"]
+
+
+def test_tagging_agrees_on_rows_dropped_before_a_bad_price(spark):
+    # Made-up rows: a bad day, then a missing close, each with a non-numeric open.
+    rows = [
+        ("prices/X.csv", "2021-02-30", "abc", "1", "1", "1", "1", "USD", None),
+        ("prices/X.csv", "2021-01-02", "abc", "1", "1", "NA", "1", "USD", None),
+        ("prices/X.csv", "2021-01-03", "1", "1", "1", "1", "1", "USD", None),
+    ]
+    tagged = tag_landed_rows(spark.createDataFrame(rows, LANDED_SCHEMA))
+    assert sorted((r.date, r.reason) for r in rejected_rows(tagged).collect()) == [
+        ("2021-01-02", "missing_price"),
+        ("2021-02-30", "bad_date"),
+    ]
+    assert [str(r.date) for r in kept_bars(tagged).collect()] == ["2021-01-03"]
+
+
+def test_tagging_fails_on_a_bad_price_of_a_kept_row(spark):
+    rows = [("prices/X.csv", "2021-01-01", "abc", "1", "1", "1", "1", "USD", None)]
+    with pytest.raises(Exception):
+        rejected_rows(tag_landed_rows(spark.createDataFrame(rows, LANDED_SCHEMA))).collect()

@@ -82,12 +82,14 @@ def prepare_landed_rows(rows: DataFrame) -> DataFrame:
         name: (missing_to_null(F.col(name)) if name in present else F.lit(None).cast("string"))
         for name in LANDED_FIELDS
     }
-    all_prices = functools.reduce(operator.and_, [fields[name].isNotNull() for name in PRICE_NAMES])
+    time = parse_bar_time(fields["date"])
+    # Rows that rules 1 and 4 keep; only their numbers may fail the load.
+    kept = functools.reduce(operator.and_, [fields[name].isNotNull() for name in PRICE_NAMES], time.isNotNull())
     return rows.select(
         "*",
         *[F.lit(None).cast("string").alias(name) for name in LANDED_FIELDS if name not in present],
-        parse_bar_time(fields["date"]).alias("_time"),
-        *[_number(fields[name], name, all_prices).alias(f"_{name}") for name in (*PRICE_NAMES, "volume")],
+        time.alias("_time"),
+        *[_number(fields[name], name, kept).alias(f"_{name}") for name in (*PRICE_NAMES, "volume")],
         F.coalesce(fields["marketcap"].try_cast("double").cast("string"), fields["marketcap"]).alias("_marketcap"),
         normalize_currency(fields["currency"]).alias("_currency"),
         fields["volume"].alias("_volume_text"),
@@ -149,20 +151,22 @@ def tag_landed_rows(rows: DataFrame) -> DataFrame:
     Of ``k`` rows equal under rule 3, one is kept and ``k - 1`` are tagged
     ``duplicate``.  The kept row of a group is the one with the smallest row
     id; the group's smallest id is found with an aggregation and joined back
-    on the group key, so a huge group is never gathered into one task.
+    on the group key, so a huge group is never gathered into one task.  Rows
+    with a bad date join too (their NULL time keeps them in groups of their
+    own) and are tagged ``bad_date`` first, so the landed rows are read twice
+    in all: once for the aggregation and once for the join.
     """
     prepared = prepare_landed_rows(rows).withColumn("_row", F.monotonically_increasing_id())
-    dated = prepared.where(F.col("_time").isNotNull())
-    first_of_group = dated.groupBy(*_DEDUP_KEY).agg(F.min("_row").alias("_first_row"))
-    dated = dated.join(first_of_group, [dated[k].eqNullSafe(first_of_group[k]) for k in _DEDUP_KEY]).select(
-        dated["*"], "_first_row"
-    )
+    first_of_group = prepared.groupBy(*_DEDUP_KEY).agg(F.min("_row").alias("_first_row"))
+    joined = prepared.join(
+        first_of_group, [prepared[k].eqNullSafe(first_of_group[k]) for k in _DEDUP_KEY]
+    ).select(prepared["*"], "_first_row")
     reason = (
-        F.when(F.col("_row") != F.col("_first_row"), F.lit(DUPLICATE))
+        F.when(F.col("_time").isNull(), F.lit(BAD_DATE))
+        .when(F.col("_row") != F.col("_first_row"), F.lit(DUPLICATE))
         .when(_missing_price(), F.lit(MISSING_PRICE))
     )
-    undated = prepared.where(F.col("_time").isNull()).withColumn("reason", F.lit(BAD_DATE))
-    return dated.withColumn("reason", reason).drop("_first_row").unionByName(undated)
+    return joined.withColumn("reason", reason).drop("_first_row")
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:

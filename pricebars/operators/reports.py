@@ -19,7 +19,7 @@ from pricebars.functions import (
     pct,
     rounded_stddev,
 )
-from pricebars.operators.sequence import quantile_group, reuse_once, with_global_position
+from pricebars.operators.sequence import ntile_within, quantile_group, reuse_once, with_global_position
 
 # Risk category of each volatility quartile, most volatile first.
 RISK_CATEGORIES = ("High Risk", "Medium-High Risk", "Medium-Low Risk", "Low Risk")
@@ -181,7 +181,11 @@ def volatility_index(
 
 
 def rolling_risk_categories(
-    monthly: DataFrame, window_months: int = 12, min_months: int = 3, max_volatility: float = 100000
+    monthly: DataFrame,
+    window_months: int = 12,
+    min_months: int = 3,
+    max_volatility: float = 100000,
+    single_task_rows: int = SINGLE_TASK_RANK_ROWS,
 ) -> DataFrame:
     """The volatility index recomputed on rolling windows of ``window_months`` months.
 
@@ -193,8 +197,9 @@ def rolling_risk_categories(
     token ascending).
 
     The rolling mean is a range window over a month number per token (at most
-    one row per token and month), and each quartile cut holds one row per
-    token rated that month.
+    one row per token and month).  The quartiles of a month are one window
+    while no month rates more than ``single_task_rows`` tokens, and
+    distributed positions beyond (see ``ntile_within``).
     """
     month_number = F.year("month_start") * 12 + F.month("month_start")
     frame = Window.partitionBy("token_name").orderBy("_month").rangeBetween(-(window_months - 1), 0)
@@ -207,8 +212,10 @@ def rolling_risk_categories(
         ).cast(PCT4).alias("avg_monthly_volatility"),
         F.count(F.lit(1)).over(frame).alias("months_of_data"),
     )
-    by_end = Window.partitionBy("window_end").orderBy(F.col("avg_monthly_volatility").desc(), F.col("token_name").asc())
-    ranked = eligible_tokens(rated, min_months, max_volatility).withColumn("_quartile", F.ntile(4).over(by_end))
+    order = [F.col("avg_monthly_volatility").desc(), F.col("token_name").asc()]
+    ranked = ntile_within(
+        eligible_tokens(rated, min_months, max_volatility), "window_end", order, 4, "_quartile", single_task_rows
+    )
     return ranked.select(
         "token_name",
         "window_end",

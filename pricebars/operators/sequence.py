@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -97,3 +97,48 @@ def quantile_group(position: Column, total: int, groups: int) -> Column:
         .otherwise(F.floor((position - big_rows) / size) + extra + 1)
         .cast("int")
     )
+
+
+def quantile_group_of(position: Column, total: Column, groups: int) -> Column:
+    """``quantile_group`` with the row count given per row, for groups of different sizes."""
+    size = F.floor(total / groups)
+    extra = total - size * groups
+    big_rows = extra * (size + 1)
+    return (
+        F.when(size == 0, position + 1)
+        .when(position < big_rows, F.floor(position / (size + 1)) + 1)
+        .otherwise(F.floor((position - big_rows) / size) + extra + 1)
+        .cast("int")
+    )
+
+
+def ntile_within(
+    df: DataFrame, group: str, order: Sequence[Column], groups: int, name: str, single_task_rows: int
+) -> DataFrame:
+    """Add ``name``, SQL ``NTILE(groups)`` over rows of equal ``group`` in ``order``.
+
+    ``order`` must make (``group``, ``order``) unique per row.  When every
+    group has at most ``single_task_rows`` rows, a window partitioned by
+    ``group`` does it.  Otherwise rows get positions in one range-partitioned
+    sort by (``group``, ``order``), and each group's first position comes
+    from its row count (one small row per group value, broadcast).
+    """
+    df = reuse_once(df)
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_group_rows")).collect()
+    if not sizes or max(r["_group_rows"] for r in sizes) <= single_task_rows:
+        return df.withColumn(name, F.ntile(groups).over(Window.partitionBy(group).orderBy(*order)))
+    starts, total = [], 0
+    for row in sorted(sizes, key=lambda r: (r[group] is not None, r[group])):
+        starts.append((row[group], total, row["_group_rows"]))
+        total += row["_group_rows"]
+    key_type = df.schema[group].dataType.simpleString()
+    offsets = df.sparkSession.createDataFrame(starts, f"{group} {key_type}, _start long, _group_rows long")
+    positioned, _ = with_global_position(df, [F.col(group).asc_nulls_first(), *order])
+    return (
+        positioned.join(F.broadcast(offsets), positioned[group].eqNullSafe(offsets[group]))
+        .select(
+            positioned["*"],
+            quantile_group_of(F.col("_pos") - F.col("_start"), F.col("_group_rows"), groups).alias(name),
+        )
+        .drop("_pos")
+    )

@@ -9,13 +9,14 @@ from pricebars.operators.approx import approx_risk_quartiles
 from pricebars.operators.daily import daily_prices
 from pricebars.operators.reports import (
     RISK_CATEGORIES,
+    rolling_risk_categories,
     eligible_tokens,
     token_volatility_stats,
     volatility_index,
     volatility_quartiles,
 )
 from pricebars.operators.rollups import monthly_summary
-from pricebars.operators.sequence import quantile_group, with_global_position
+from pricebars.operators.sequence import ntile_within, quantile_group, with_global_position
 
 
 def _raw(spark, data_dir):
@@ -86,3 +87,21 @@ def test_approx_quartiles_from_a_sample_stay_near_boundaries(spark, data_dir):
     for i, (_, token, _) in enumerate(exact):
         near = {order[j] for j in range(max(0, i - slack), min(n, i + slack + 1))}
         assert RISK_CATEGORIES.index(approx[token]) in near
+
+
+def test_rolling_quartiles_split_by_position_match_window(spark, data_dir):
+    monthly = monthly_summary(daily_prices(_raw(spark, data_dir)))
+    plain = Counter(rolling_risk_categories(monthly).collect())
+    split = Counter(rolling_risk_categories(monthly, single_task_rows=0).collect())
+    assert plain == split and sum(plain.values()) > 100
+
+
+def test_ntile_within_groups_of_every_size(spark):
+    # Group g holds g rows (1 to 40), so every remainder of a 4-way cut occurs.
+    df = spark.range(1, 41).select(F.col("id").alias("g")).select(
+        "g", F.explode(F.sequence(F.lit(1), F.col("g"))).alias("v")
+    )
+    order = [F.col("v").desc()]
+    window = {(r.g, r.v): r.q for r in ntile_within(df, "g", order, 4, "q", single_task_rows=10**9).collect()}
+    split = {(r.g, r.v): r.q for r in ntile_within(df, "g", order, 4, "q", single_task_rows=0).collect()}
+    assert window == split and len(window) == 820

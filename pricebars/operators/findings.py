@@ -186,19 +186,29 @@ def risk_category_stability(rolling: DataFrame) -> DataFrame:
     """
     by_end = Window.partitionBy("token_name").orderBy("window_end")
     previous = F.col("_previous")
+    # Categories as their numbers 1 to 4: every aggregate below then has a
+    # fixed-width buffer and the aggregation stays hash-based (the distinct
+    # count is the number of bits set in an OR of 2 ** category).
+    categories = F.array(*[F.lit(name) for name in RISK_CATEGORIES])
     steps = rolling.withColumn("_previous", F.lag("risk_category").over(by_end)).select(
         "token_name",
         "window_end",
-        "risk_category",
+        F.array_position(categories, F.col("risk_category")).cast("int").alias("_category"),
         F.when(previous.isNotNull() & (previous != F.col("risk_category")), 1).otherwise(0).alias("_changed"),
     )
     return steps.groupBy("token_name").agg(
         F.count(F.lit(1)).alias("windows_rated"),
         F.sum("_changed").cast("long").alias("category_changes"),
-        F.countDistinct("risk_category").alias("distinct_categories"),
-        F.min_by("risk_category", "window_end").alias("first_category"),
-        F.max_by("risk_category", "window_end").alias("last_category"),
-    ).withColumn(
-        "change_rate_pct",
-        pct(F.col("category_changes").cast("decimal(20,0)"), (F.col("windows_rated") - 1).cast("decimal(20,0)"), 2, PCT2),
+        F.bit_count(F.bit_or(F.pow(F.lit(2), F.col("_category")).cast("int"))).cast("long").alias("distinct_categories"),
+        F.min_by("_category", "window_end").alias("_first"),
+        F.max_by("_category", "window_end").alias("_last"),
+    ).select(
+        "token_name",
+        "windows_rated",
+        "category_changes",
+        "distinct_categories",
+        F.element_at(categories, F.col("_first")).alias("first_category"),
+        F.element_at(categories, F.col("_last")).alias("last_category"),
+        pct(F.col("category_changes").cast("decimal(20,0)"), (F.col("windows_rated") - 1).cast("decimal(20,0)"), 2, PCT2)
+        .alias("change_rate_pct"),
     )

@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.functions import readable_path
-from pricebars.operators import audits, cleaning, findings, reports
+from pricebars.operators import audits, cleaning, drawdown, findings, reports
 from pricebars.operators.approx import approx_distinct_by_month, approx_quantiles_by_key, approx_risk_quartiles
 from pricebars.operators.daily import daily_prices, with_daily_range
-from pricebars.operators.drawdown import max_drawdown
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, single_currency_monthly, weekly_summary
 
@@ -129,7 +128,11 @@ def weekly_volume_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def max_drawdown_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return max_drawdown(raw_table(spark, tables_dir))
+    return drawdown.max_drawdown(raw_table(spark, tables_dir))
+
+
+def drawdown_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return drawdown.drawdown_distribution(drawdown.max_drawdown(raw_table(spark, tables_dir)))
 
 
 def risk_category_stability(spark: SparkSession, tables_dir: str) -> DataFrame:

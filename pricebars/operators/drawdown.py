@@ -29,7 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebars.functions import PCT4, pct
+from pricebars.functions import PCT2, PCT4, exact_mean, pct
 from pricebars.operators.daily import DEFAULT_CHUNK_ROWS, DEFAULT_HOT_TOKEN_ROWS, bar_order, hot_tokens
 from pricebars.operators.sequence import reuse_once, with_global_position
 from pricebars.schema import BAR_COLUMNS, BAR_ORDER
@@ -139,3 +139,32 @@ def max_drawdown(
         "recovery_date",
         F.datediff("recovery_date", "trough_date").alias("recovery_days"),
     )
+
+
+# Depth bands of a maximum drawdown, by the size of the fall in percent: each
+# band holds falls from its lower bound up to, not including, the next one.
+DEPTH_BANDS = ((0, "0-10%"), (10, "10-25%"), (25, "25-50%"), (50, "50-75%"), (75, "75-100%"))
+
+
+def drawdown_distribution(drawdowns: DataFrame) -> DataFrame:
+    """Tokens per depth band of their maximum drawdown, and how many recovered.
+
+    ``drawdowns`` is ``max_drawdown``.  Tokens with no defined drawdown form a
+    NULL band.  ``recovered_share_pct`` is the share of the band's tokens that
+    closed at their peak again and ``avg_recovery_days`` their mean days from
+    trough to recovery (NULL when none recovered).  It is the daily
+    counterpart of the recovery distribution after monthly crashes.
+    """
+    fall = -F.col("max_drawdown_pct")
+    band = F.when(fall.isNull(), F.lit(None).cast("string"))
+    for (_, label), (upper, _) in zip(DEPTH_BANDS, DEPTH_BANDS[1:]):
+        band = band.when(fall < upper, F.lit(label))
+    band = band.otherwise(F.lit(DEPTH_BANDS[-1][1]))
+    tokens = F.count(F.lit(1))
+    recovered = F.count("recovery_date")
+    return drawdowns.groupBy(band.alias("depth_band")).agg(
+        tokens.alias("tokens"),
+        recovered.alias("recovered_tokens"),
+        pct(recovered.cast("decimal(20,0)"), tokens.cast("decimal(20,0)"), 2, PCT2).alias("recovered_share_pct"),
+        exact_mean(F.col("recovery_days").cast("decimal(10,0)"), 0, 2, PCT2).alias("avg_recovery_days"),
+    )

@@ -376,6 +376,21 @@ SELECT m.token_name, d.quote_currency, m.month_start, m.avg_close, m.month_low,
 FROM monthly m LEFT JOIN dominant d ON m.token_name = d.token_name
 """
 
+DRAWDOWN_DISTRIBUTION_SQL = f"""
+WITH drawdowns AS ({MAX_DRAWDOWN_SQL}),
+banded AS (
+    SELECT *, CASE WHEN max_drawdown_pct IS NULL THEN NULL
+                   WHEN -max_drawdown_pct < 10 THEN '0-10%' WHEN -max_drawdown_pct < 25 THEN '10-25%'
+                   WHEN -max_drawdown_pct < 50 THEN '25-50%' WHEN -max_drawdown_pct < 75 THEN '50-75%'
+                   ELSE '75-100%' END AS depth_band
+    FROM drawdowns
+)
+SELECT depth_band, COUNT(*) AS tokens, COUNT(recovery_date) AS recovered_tokens,
+       {_pct('COUNT(recovery_date)', 'COUNT(*)', 2, 'DECIMAL(27,2)')} AS recovered_share_pct,
+       {_decimal(_round_div('SUM(recovery_days) * 100', 'COUNT(recovery_days)'), 2, 'DECIMAL(27,2)')} AS avg_recovery_days
+FROM banded GROUP BY depth_band
+"""
+
 LOAD_RUNS_SQL = """
 SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
        MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
@@ -406,4 +421,5 @@ BY_QUERY = {
     "max_drawdown_by_token": MAX_DRAWDOWN_SQL,
     "risk_category_stability": RISK_CATEGORY_STABILITY_SQL,
     "currency_normalized_monthly": CURRENCY_NORMALIZED_MONTHLY_SQL,
+    "drawdown_distribution": DRAWDOWN_DISTRIBUTION_SQL,
 }

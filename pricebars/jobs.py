@@ -178,6 +178,10 @@ def market_month_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.market_month_overview(_monthly(spark, tables_dir))
 
 
+def market_volume_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return findings.market_volume_concentration(_monthly(spark, tables_dir))
+
+
 def peak_timing_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.peak_timing(_monthly(spark, tables_dir))
 

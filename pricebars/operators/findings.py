@@ -93,6 +93,41 @@ def market_month_overview(monthly: DataFrame, crash_pct: float = -30) -> DataFra
     )
 
 
+def market_volume_concentration(monthly: DataFrame, top: int = 10, salt_buckets: int = 64) -> DataFrame:
+    """Per calendar month: the share of all volume traded in its ``top`` largest tokens.
+
+    The largest tokens are taken by (total volume descending, token
+    ascending), so ties never change how many count.  The top ``top`` of a
+    month are found in two steps, so no task holds a whole month: first within
+    each of ``salt_buckets`` token hash buckets of the month, then among those
+    at most ``top * salt_buckets`` candidates.  Month totals are a plain
+    aggregation.
+    """
+    order = [F.col("total_volume").desc(), F.col("token_name").asc()]
+    tokens = monthly.select("month_start", "token_name", "total_volume").withColumn(
+        "_bucket", F.pmod(F.xxhash64("token_name"), F.lit(salt_buckets))
+    )
+    in_bucket = Window.partitionBy("month_start", "_bucket").orderBy(*order)
+    candidates = tokens.withColumn("_rank", F.row_number().over(in_bucket)).where(F.col("_rank") <= top)
+    in_month = Window.partitionBy("month_start").orderBy(*order)
+    leaders = (
+        candidates.withColumn("_rank", F.row_number().over(in_month))
+        .where(F.col("_rank") <= top)
+        .groupBy("month_start")
+        .agg(F.sum("total_volume").cast("decimal(38,0)").alias("top_volume"))
+    )
+    totals = monthly.groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("tokens"), F.sum("total_volume").cast("decimal(38,0)").alias("total_volume")
+    )
+    return totals.join(leaders, "month_start").select(
+        "month_start",
+        "tokens",
+        "total_volume",
+        "top_volume",
+        pct(F.col("top_volume"), F.col("total_volume"), 2, PCT2).alias("top_share_pct"),
+    )
+
+
 def peak_timing(monthly: DataFrame) -> DataFrame:
     """When in each token's history its volume peaked."""
     span = monthly.groupBy("token_name").agg(

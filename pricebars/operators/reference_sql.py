@@ -391,6 +391,20 @@ SELECT depth_band, COUNT(*) AS tokens, COUNT(recovery_date) AS recovered_tokens,
 FROM banded GROUP BY depth_band
 """
 
+MARKET_VOLUME_CONCENTRATION_SQL = f"""
+WITH {_MONTHLY_CTE},
+ranked AS (
+    SELECT month_start, total_volume,
+           ROW_NUMBER() OVER (PARTITION BY month_start ORDER BY total_volume DESC, token_name) AS pick
+    FROM monthly
+)
+SELECT month_start, COUNT(*) AS tokens, CAST(SUM(total_volume) AS DECIMAL(38,0)) AS total_volume,
+       CAST(SUM(CASE WHEN pick <= 10 THEN total_volume END) AS DECIMAL(38,0)) AS top_volume,
+       {_pct('CAST(SUM(CASE WHEN pick <= 10 THEN total_volume END) AS HUGEINT)', 'CAST(SUM(total_volume) AS HUGEINT)', 2, 'DECIMAL(27,2)')}
+           AS top_share_pct
+FROM ranked GROUP BY month_start
+"""
+
 LOAD_RUNS_SQL = """
 SELECT loaded_at, COUNT(*) AS rows, COUNT(DISTINCT token_name) AS tokens, MIN(date) AS first_date,
        MAX(date) AS last_date, MIN(id) AS min_id, MAX(id) AS max_id
@@ -422,4 +436,5 @@ BY_QUERY = {
     "risk_category_stability": RISK_CATEGORY_STABILITY_SQL,
     "currency_normalized_monthly": CURRENCY_NORMALIZED_MONTHLY_SQL,
     "drawdown_distribution": DRAWDOWN_DISTRIBUTION_SQL,
+    "market_volume_concentration": MARKET_VOLUME_CONCENTRATION_SQL,
 }

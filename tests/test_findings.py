@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from pricebars import jobs
+from pricebars.operators.findings import market_volume_concentration
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,18 @@ def test_scorecard_and_market_overview(spark, tables):
         crashed = sum(1 for v in g["month_price_change_pct"] if v is not None and v < -30)
         r = overview[month]
         assert (r.tokens, r.crash_tokens, r.total_volume) == (len(g), crashed, sum(g["total_volume"]))
+
+
+def test_volume_concentration_independent_of_salting(spark, data_dir):
+    monthly = jobs.build_monthly_summary(spark, os.path.join(data_dir, "sf0.01"))
+    rows = monthly.select("month_start", "token_name", "total_volume").toPandas()
+    expected = {}
+    for month, group in rows.groupby("month_start"):
+        ranked = group.sort_values(["total_volume", "token_name"], ascending=[False, True])
+        expected[month] = (len(group), int(group.total_volume.sum()), int(ranked.total_volume.head(3).sum()))
+    for buckets in (1, 5, 64):
+        got = {
+            r.month_start: (r.tokens, int(r.total_volume), int(r.top_volume))
+            for r in market_volume_concentration(monthly, top=3, salt_buckets=buckets).collect()
+        }
+        assert got == expected, buckets

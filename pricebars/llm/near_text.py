@@ -14,16 +14,19 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.llm.graph import block_pairs, components, key_filter, may_hold
 from pricebars.llm.words import NON_SPACE, STEP, mix, scan, shingle_hashes
 
-#: Cells of the table that tells frequent tokens from rare ones.
-CELLS = 1 << 16
+#: Cells of the table that counts tokens, and of one piece of it; the table takes 16 MB for any input.
+CELL_BITS = 21
+PIECE = 1 << 16
 #: Sets of fewer tokens than this index every token of their prefix alone.
 SMALL_SET = 16
+#: An entry of more sets joins them all; under smaller ones only pairs that can be similar join.
+FEW = 64
 #: Members of a candidate cluster that one part of it holds, on average.
 PART_MEMBERS = 2_000
 
@@ -47,24 +50,34 @@ def set_key(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64) + np.uint64(len(tokens))], dtype=np.uint64)).view(np.int64)[0])
 
 
-def prefix_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The index entries of a set; sets of at least `percent` % Jaccard similarity share one.
+def cells(tokens: np.ndarray) -> np.ndarray:
+    """Each token's place in the table of counts."""
+    return (tokens >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
+
+def prefix_entries(tokens: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The index entries of a set, each with the number of tokens before its own; sets of at least `percent` % Jaccard similarity share one.
+
+    Tokens are ordered by their counts; those counted more than `usual` are the frequent class.
 
     A similar set lacks at most `missing` of these tokens.  Each rare token of the prefix covers
     one such loss, and so does each frequent token after the first of its group.
     """
     n = len(tokens)
+    order = np.lexsort((tokens, counts))
+    tokens, frequent = tokens[order], counts[order] > usual
     missing = n - -(-percent * n // 100)
     rare = tokens[~frequent][: missing + 1]
     if len(rare) > missing:
-        return rare
-    entries = [rare]
+        return rare, np.arange(len(rare))
+    entries, places = [rare], [np.arange(len(rare))]
     common = tokens[frequent]
     level = int(np.log(n) / np.log(100 / percent) + 1e-9)
     for scale in (level, level + 1):  # similar sets are at most one level apart
         typical = (100 / percent) ** scale
         if typical < SMALL_SET:
             entries.append(mix(common[: missing + 1 - len(rare)] + np.uint64(scale)))
+            places.append(len(rare) + np.arange(len(entries[-1])))
             continue
         group = mix(common) % np.uint64(max(1, int(typical / 6)))
         again = np.ones(len(common), dtype=np.int64)
@@ -77,7 +90,22 @@ def prefix_entries(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np
             if not pair.any():
                 break
             entries.append(mix(chosen[:-step][pair] * np.uint64(STEP) + chosen[step:][pair] + np.uint64(scale)))
-    return np.concatenate(entries)
+            places.append(np.zeros(pair.sum(), dtype=np.int64))
+    return np.concatenate(entries), np.concatenate(places)
+
+
+def candidate_links(entry: np.ndarray, key: np.ndarray, size: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of sets under one entry that can be similar, given the tokens before it; entries are sorted."""
+    links = []
+    for step in range(1, len(entry)):
+        at = np.flatnonzero(entry[step:] == entry[:-step])
+        if not len(at):
+            break
+        to = at + step
+        most = np.minimum(size[at] - place[at], size[to] - place[to])
+        near = 100 * most >= percent * (size[at] + size[to] - most)
+        links.append(np.stack([key[at[near]], key[to[near]]]))
+    return np.unique(np.concatenate(links, axis=1), axis=1) if links else np.zeros((2, 0), dtype=np.int64)
 
 
 def near_text_groups(
@@ -96,33 +124,59 @@ def near_text_groups(
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def count_cells(batches):
-        total = np.zeros(CELLS, dtype=np.int64)
+        total = np.zeros(1 << CELL_BITS, dtype=np.int64)
         for batch in batches:
             for words in scan(batch["text"], NON_SPACE):
-                cells = shingle_hashes(words.hashes(), shingle) >> np.uint64(48)
-                total += np.bincount(cells.astype(np.int64), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS)), pa.array(total)], names=["cell", "n"])
+                np.add.at(total, cells(shingle_hashes(words.hashes(), shingle)), 1)
+        for piece in range(0, len(total), PIECE):
+            yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [total[piece : piece + PIECE].tobytes()]})
 
-    counts = np.zeros(CELLS, dtype=np.int64)
-    found = rows.select("text").mapInArrow(count_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy(dtype=np.int64)
-    frequent_cells = spark.sparkContext.broadcast(counts > 2 * counts.mean() + 8)
+    def add_cells(batches):
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch["piece"].to_pylist(), batch["counts"], strict=True):
+                total[piece] = total.get(piece, 0) + np.frombuffer(counts.as_buffer(), dtype=np.int64)
+        for piece, counts in total.items():
+            yield pa.RecordBatch.from_pydict({"piece": [piece], "counts": [counts.tobytes()]})
+
+    table = np.zeros(1 << CELL_BITS, dtype=np.int64)
+    pieces = rows.select("text").mapInArrow(count_cells, "piece long, counts binary").repartition("piece")
+    for piece, counts in pieces.mapInArrow(add_cells, "piece long, counts binary").collect():
+        table[piece : piece + PIECE] = np.frombuffer(counts, dtype=np.int64)
+    usual = 2 * table.mean() + 8
+    counted = spark.sparkContext.broadcast(table)
 
     def index(batches):
         for batch in batches:
-            entries, keys = [], []
+            columns = []
             for tokens in shingle_sets(batch["text"], shingle):
                 if len(tokens):
-                    entry = prefix_entries(tokens, frequent_cells.value[(tokens >> np.uint64(48)).astype(np.int64)], percent)
-                    entries.append(entry)
-                    keys.append(np.full(len(entry), set_key(tokens), dtype=np.int64))
-            if entries:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(keys))], names=["entry", "set_key"])
-
-    entries = rows.select("text").mapInArrow(index, "entry long, set_key long").repartition("entry")
-    shared = entries.groupBy("entry").agg(F.min("set_key").alias("a"), F.max("set_key").alias("z")).where("a < z")
-    candidates = components(entries.join(shared, "entry").select("a", F.col("set_key").alias("b"))).checkpoint()
+                    entries, places = prefix_entries(tokens, counted.value[cells(tokens)], usual, percent)
+                    columns.append((entries.view(np.int64), np.full(len(entries), set_key(tokens)), np.full(len(entries), len(tokens)), places))
+            if columns:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*columns, strict=True)], names=names)
+
+    def pair(batches):
+        rest = [np.zeros(0, dtype=np.int64)] * 4
+        for batch in batches:
+            hub, many = batch["hub"].to_numpy(), batch["members"].to_numpy() > FEW
+            columns = [batch[c].to_numpy() for c in names]
+            yield pa.RecordBatch.from_arrays([pa.array(hub[many]), pa.array(columns[1][many])], names=["a", "b"])
+            columns = [np.concatenate([r, c[~many]]) for r, c in zip(rest, columns, strict=True)]
+            whole = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
+            rest = [c[whole:] for c in columns]  # the last entry may go on
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, candidate_links(*(c[:whole] for c in columns), percent))), names=["a", "b"])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, candidate_links(*rest, percent))), names=["a", "b"])
+
+    names = ["entry", "set_key", "size", "place"]
+    same = Window.partitionBy("entry")
+    entries = (
+        rows.select("text").mapInArrow(index, "entry long, set_key long, size long, place long")
+        .repartition("entry").groupBy("entry", "set_key").agg(F.min("size").alias("size"), F.min("place").alias("place"))
+        .select("*", F.count("*").over(same).alias("members"), F.min("set_key").over(same).alias("hub"))
+        .where("members > 1")
+    )
+    candidates = components(entries.mapInArrow(pair, "a long, b long")).checkpoint()
     in_cluster = spark.sparkContext.broadcast(key_filter(candidates, "id"))
 
     def gather(batches):
@@ -165,32 +219,29 @@ def _verified(clustered: DataFrame, sizes: DataFrame, percent: int) -> DataFrame
 
 
 def similar_forest(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:
-    """A spanning forest of the links between sets: each set found is compared with those still unreached."""
-    tokens = [np.frombuffer(s, dtype=np.uint64) for s in sets]
-    sizes = np.array([len(t) for t in tokens])
-    order = np.argsort(sizes, kind="stable")
-    left = order
-    flat = np.concatenate([tokens[i] for i in left]) if len(left) else np.zeros(0, np.uint64)
-    owner = np.repeat(np.arange(len(left)), sizes[left])
-    alive = np.ones(len(left), dtype=bool)
-    held, links, waiting = len(left), [], []
-    for start in range(len(left)):
-        if not alive[start]:
-            continue
-        alive[start] = False
-        waiting.append(start)
+    """A spanning forest of the links between sets: each set reached is compared with those not yet reached."""
+    sizes = np.array([len(s) // 8 for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, token, times = np.unique(np.frombuffer(b"".join(sets), dtype=np.uint64), return_inverse=True, return_counts=True)
+    shared = times[token] > 1  # the others are in no intersection
+    owner, token = owner[shared], token[shared]
+    own = np.searchsorted(owner, np.arange(len(sets) + 1))
+    order = np.argsort(token, kind="stable")
+    holders, first = owner[order], np.searchsorted(token[order], np.arange(len(times) + 1))
+    unreached, links = np.ones(len(sets), dtype=bool), []
+    for start in range(len(sets)):
+        waiting = [start] if unreached[start] else []
+        unreached[start] = False
         while waiting:
-            if 2 * alive.sum() < held:
-                keep = alive[owner]
-                flat, owner, held = flat[keep], owner[keep], alive.sum()
             at = waiting.pop()
-            own = tokens[left[at]]
-            spot = np.searchsorted(own, flat)
-            spot[spot == len(own)] = 0
-            common = np.bincount(owner[own[spot] == flat], minlength=len(left))
-            union = len(own) + sizes[left] - common
-            near = np.flatnonzero(alive & (100 * common >= percent * union))
-            alive[near] = False
+            mine = token[own[at] : own[at + 1]]
+            if not len(mine):
+                continue
+            lengths = first[mine + 1] - first[mine]
+            places = np.repeat(first[mine] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            common = np.bincount(holders[places], minlength=len(sets))
+            near = np.flatnonzero(unreached & (100 * common >= percent * (sizes[at] + sizes - common)))
+            unreached[near] = False
             waiting.extend(near.tolist())
-            links.extend((int(ids[left[at]]), int(ids[left[n]])) for n in near.tolist())
+            links.extend((int(ids[at]), int(ids[other])) for other in near.tolist())
     return links

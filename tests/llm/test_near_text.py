@@ -61,7 +61,7 @@ def test_similar_sets_share_an_entry_whatever_is_frequent():
         other = np.unique(np.concatenate([rng.permutation(base)[drop:], rng.integers(0, 2**63, int(rng.integers(0, 3)), dtype=np.uint64)]))
         common, union = len(np.intersect1d(base, other)), len(np.union1d(base, other))
         share = rng.choice([0, 2, 9, 10])
-        entries = [set(prefix_entries(s, s % np.uint64(10) < share, 75).tolist()) for s in (base, other)]
+        entries = [set(prefix_entries(s, np.where(s % np.uint64(10) < share, 9, 0) + (s % np.uint64(3)).astype(int), 5, 75)[0].tolist()) for s in (base, other)]
         assert 100 * common < 75 * union or entries[0] & entries[1]
 
 

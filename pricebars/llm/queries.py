@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from pricebars.llm.benchmarks import contaminated_words
 from pricebars.llm.bpe import decode_ids, encode_texts, load_tokenizer
+from pricebars.llm.main_text import extract_main_text
 from pricebars.llm.near_text import near_text_groups
 from pricebars.llm.near_vectors import near_vector_groups
+from pricebars.llm.private_data import BASE, PATTERNS, private_spans
 from pricebars.llm.shards import mixed_shards
 from pricebars.llm.toxicity import fit_toxicity, toxicity_scores
+from pricebars.llm.url_rules import judge_urls
 
 #: Labels of these documents are never learnt from, so scores on them are honest.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 TOXIC_FROM = 0.7
+#: (host, path, verdict)
+URL_RULES = [
+    ("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("net", "/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -65,3 +72,26 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-equal documents: 75 % of 5-word shingles in common."""
     return near_text_groups(table(spark, tables_dir, "documents"))
+
+
+def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = extract_main_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which rule of the url list fits every page, and whether the page is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, tables_dir, "pages"), rules)
+
+
+def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in every document: counts, a digest of the spans certain by form, and all spans."""
+    found = private_spans(table(spark, tables_dir, "documents"), keep=["doc_id"])
+    ordered = F.flatten(F.array(*(F.filter("spans", lambda s, k=k: s["kind"] == k) for k in PATTERNS)))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter(ordered, lambda s: s["certain"])
+    return found.select(
+        "doc_id", *(F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE),
+        _sha256(named(base)).alias("base_sha256"), named(ordered).alias("spans"))

@@ -89,9 +89,10 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The personal data in every document: counts, a digest of the spans certain by form, and all spans."""
     found = private_spans(table(spark, tables_dir, "documents"), keep=["doc_id"])
-    ordered = F.flatten(F.array(*(F.filter("spans", lambda s, k=k: s["kind"] == k) for k in PATTERNS)))
+    of_kind = lambda spans, kind: F.filter(spans, lambda s: s["kind"] == F.lit(kind))
+    ordered = F.flatten(F.array(*(of_kind("spans", kind) for kind in PATTERNS)))
     named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter(ordered, lambda s: s["certain"])
     return found.select(
-        "doc_id", *(F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE),
+        "doc_id", *(F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in BASE),
         _sha256(named(base)).alias("base_sha256"), named(ordered).alias("spans"))

@@ -6,6 +6,8 @@ once; a running sum over the blocks of a file then joins the pieces of documents
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
@@ -33,7 +35,7 @@ def count_document_tokens(
     def find(batches):
         for batch in batches:
             for path, block in zip(batch["path"].to_pylist(), batch["block"].to_pylist(), strict=True):
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = fs.FileSystem.from_uri(quote(path, safe=":/%"))
                 with system.open_input_file(place) as file:
                     data = file.read_at(block_tokens * width, block * block_tokens * width)
                 ids = np.frombuffer(data[: len(data) // width * width], dtype=np.dtype(token_type).newbyteorder("<"))

@@ -18,12 +18,7 @@ def parse_bar_time(text: Column) -> Column:
     that do not exist on the calendar (2021-02-30, 0000-00-00) give NULL.
     """
     return (
-        F.when(text.rlike(_DAY), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
-        .when(
-            text.rlike(_DAY_TIME),
-            F.try_to_timestamp(F.regexp_replace(text, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")),
-        )
-        .cast("timestamp_ntz")
+        F.when(text.rlike(_DAY) | text.rlike(_DAY_TIME), text.try_cast("timestamp_ntz"))
     )
 
 

@@ -276,8 +276,8 @@ def crash_recovery(monthly: DataFrame, crash_pct: float = -30, horizon: int = 3,
     recovery from its total volume.
     """
     crashes = worst_crashes(monthly, crash_pct).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("months_after_crash")
-    )
+        "*", F.explode(F.sequence(F.lit(1), F.lit(max(horizon, 1)))).alias("months_after_crash")
+    ).where(F.col("months_after_crash") <= horizon)
     crashes = crashes.withColumn("month_start", F.add_months("crash_month", F.col("months_after_crash")))
     later = monthly.select("token_name", "month_start", "avg_close", "total_volume")
     joined = crashes.join(later, ["token_name", "month_start"])

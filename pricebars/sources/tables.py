@@ -88,11 +88,11 @@ def append_raw(
     new_rows = bars.select(
         (F.monotonically_increasing_id() + F.lit(first_id)).alias("id"),
         *BAR_COLUMNS,
-        F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"),
+        F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz").alias("loaded_at"),
     )
     new_rows.select(*RAW_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path).where(
-        (F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")) & (F.col("id") >= first_id)
+        (F.col("loaded_at") == F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz")) & (F.col("id") >= first_id)
     )
 
 

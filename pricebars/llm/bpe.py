@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 from functools import cached_property, lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -32,6 +33,26 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class RememberedWords(dict):
+    """Words and their ids; a missing word is encoded when asked for.
+
+    A full table is put aside and a new one begun, which takes over the words that are still in use.
+    """
+
+    def __init__(self, encode_word):
+        super().__init__()
+        self.encode_word, self.aside = encode_word, {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.aside.get(word) or tuple(self.encode_word(word.encode()))
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED_WORDS:
+                self.aside = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class BytePairTokenizer:
     """Encodes and decodes with the vocabulary, merges and added tokens of a tokenizer file's text."""
 
@@ -81,11 +102,16 @@ class BytePairTokenizer:
 
     def encode_word(self, word: bytes) -> list[int]:
         """The ids of one word."""
+        if word in self.ids:
+            return [self.ids[word]]
         last, length = [-1] * (len(word) + 1), [0] * (len(word) + 1)
+        compatible, done = self.compatible, -1
         for at, (size, token) in self.automaton.iter(word.decode("latin-1")):
-            end = at + 1
-            if last[end] < 0 and (size == end or last[end - size] >= 0 and self.compatible(last[end - size], token)):
-                last[end], length[end] = token, size
+            if at == done:
+                continue
+            before = last[at + 1 - size]
+            if size == at + 1 or before >= 0 and compatible(before, token):
+                last[at + 1], length[at + 1], done = token, size, at
         ids, end = [], len(word)
         while end:
             ids.append(last[end])
@@ -94,7 +120,7 @@ class BytePairTokenizer:
 
     @cached_property
     def remembered(self):
-        return lru_cache(maxsize=REMEMBERED_WORDS)(lambda word: self.encode_word(word.encode()))
+        return RememberedWords(self.encode_word)
 
     @cached_property
     def added_pattern(self):
@@ -107,8 +133,7 @@ class BytePairTokenizer:
             if i % 2:
                 ids.append(self.added[piece])
                 continue
-            for word in SPLIT.findall(piece):
-                ids += self.remembered(word) if len(word) <= REMEMBERED_LENGTH else self.encode_word(word.encode())
+            ids.extend(chain.from_iterable(map(self.remembered.__getitem__, SPLIT.findall(piece))))
         return ids
 
     def decode(self, ids: list[int]) -> str:

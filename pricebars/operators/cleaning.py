@@ -25,7 +25,7 @@ from __future__ import annotations
 import functools
 import operator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions import (
@@ -46,6 +46,8 @@ _DEDUP_KEY = ("path", "_time", "_open", "_high", "_low", "_close", "_volume", "_
 BAD_DATE = "bad_date"
 DUPLICATE = "duplicate"
 MISSING_PRICE = "missing_price"
+# Copies of a dropped row that are written out from one array.
+_COPIES_AT_ONCE = 10_000
 
 
 def _number(text: Column, name: str, kept: Column) -> Column:
@@ -146,32 +148,41 @@ def clean_landed_rows(rows: DataFrame) -> DataFrame:
 
 
 def tag_landed_rows(rows: DataFrame) -> DataFrame:
-    """Every landed row with the first rule that drops it (``reason``), or NULL if kept.
-
-    Of ``k`` rows equal under rule 3, one is kept and ``k - 1`` are tagged
-    ``duplicate``.  The kept row of a group is the one with the smallest row
-    id; the group's smallest id is found with an aggregation and joined back
-    on the group key, so a huge group is never gathered into one task.  Rows
-    with a bad date join too (their NULL time keeps them in groups of their
-    own) and are tagged ``bad_date`` first, so the landed rows are read twice
-    in all: once for the aggregation and once for the join.
+    """The landed rows with the first rule that drops them (``reason``), or NULL if kept.
+
+    Rows written alike and treated alike come as one row with their number in
+    ``copies``.  Of ``k`` rows equal under rule 3, one is kept and ``k - 1``
+    are tagged ``duplicate``; the first spelling in text order stays.  Nothing
+    depends on the order in which rows are read, and they are read once.
     """
-    prepared = prepare_landed_rows(rows).withColumn("_row", F.monotonically_increasing_id())
-    first_of_group = prepared.groupBy(*_DEDUP_KEY).agg(F.min("_row").alias("_first_row"))
-    joined = prepared.join(
-        first_of_group, [prepared[k].eqNullSafe(first_of_group[k]) for k in _DEDUP_KEY]
-    ).select(prepared["*"], "_first_row")
-    reason = (
-        F.when(F.col("_time").isNull(), F.lit(BAD_DATE))
-        .when(F.col("_row") != F.col("_first_row"), F.lit(DUPLICATE))
-        .when(_missing_price(), F.lit(MISSING_PRICE))
+    given = [F.col(name) if name in rows.columns else F.lit(None).cast("string").alias(name) for name in LANDED_FIELDS]
+    spellings = rows.select("path", *given).groupBy("path", *LANDED_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    prepared = prepare_landed_rows(spellings)
+    bad_date = F.col("_time").isNull()
+    # rows with a bad date are never compared; their own text keeps their groups small
+    alike = Window.partitionBy(*_DEDUP_KEY, F.when(bad_date, F.col("date"))).orderBy(*LANDED_FIELDS)
+    kept = (F.row_number().over(alike) == 1).cast("long")
+
+    def tagged(reason: Column, copies: Column) -> Column:
+        return F.struct(reason.cast("string").alias("reason"), copies.alias("copies"))
+
+    ways = F.when(bad_date, F.array(tagged(F.lit(BAD_DATE), F.col("_copies")))).otherwise(
+        F.array(
+            tagged(F.when(_missing_price(), F.lit(MISSING_PRICE)), F.col("_kept")),
+            tagged(F.lit(DUPLICATE), F.col("_copies") - F.col("_kept")),
+        )
     )
-    return joined.withColumn("reason", reason).drop("_first_row")
+    return prepared.withColumn("_kept", kept).select("*", F.inline(ways)).where("copies > 0").drop("_copies", "_kept")
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """Dropped rows with their text as landed and the rule that dropped them."""
-    return tagged.where(F.col("reason").isNotNull()).select("path", *LANDED_FIELDS, "reason")
+    """Dropped rows with their text as landed and the rule that dropped them, one row for each copy."""
+    step = F.lit(_COPIES_AT_ONCE)
+    dropped = tagged.where(F.col("reason").isNotNull()).select("path", *LANDED_FIELDS, "reason", "copies")
+    # in two steps, so that no array is as long as a row has copies
+    parts = dropped.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1, step.cast("long"))))
+    each = F.array_repeat(F.lit(True), F.least(step, F.col("copies") - F.col("_from")).cast("int"))
+    return parts.withColumn("_copy", F.explode(each)).select("path", *LANDED_FIELDS, "reason")
 
 
 def kept_bars(tagged: DataFrame) -> DataFrame:
@@ -183,14 +194,18 @@ def cleaning_audit(tagged: DataFrame) -> DataFrame:
     """Per file: rows read, rows dropped by each rule, rows kept, and volume fixes."""
     kept = F.col("reason").isNull()
     volume_exact = F.col("_volume_text").try_cast("decimal(38,10)")
+
+    def rows_where(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0)).alias(name)
+
     return tagged.groupBy("path").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count(F.when(F.col("reason") == BAD_DATE, 1)).alias("bad_date_rows"),
-        F.count(F.when(F.col("reason") == DUPLICATE, 1)).alias("duplicate_rows"),
-        F.count(F.when(F.col("reason") == MISSING_PRICE, 1)).alias("missing_price_rows"),
-        F.count(F.when(kept, 1)).alias("rows_kept"),
-        F.count(F.when(kept & F.col("_volume_text").isNull(), 1)).alias("volume_filled"),
-        F.count(F.when(kept & (volume_exact != F.floor(volume_exact)), 1)).alias("volume_truncated"),
+        F.sum("copies").alias("rows_read"),
+        rows_where(F.col("reason") == BAD_DATE, "bad_date_rows"),
+        rows_where(F.col("reason") == DUPLICATE, "duplicate_rows"),
+        rows_where(F.col("reason") == MISSING_PRICE, "missing_price_rows"),
+        rows_where(kept, "rows_kept"),
+        rows_where(kept & F.col("_volume_text").isNull(), "volume_filled"),
+        rows_where(kept & (volume_exact != F.floor(volume_exact)), "volume_truncated"),
     )
 
 

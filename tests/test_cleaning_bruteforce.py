@@ -9,6 +9,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars import jobs
 from pricebars.operators import cleaning
@@ -99,6 +100,23 @@ def test_tagged_kept_rows_equal_clean_rows(spark, odd_dir):
     assert tagged == Counter(tuple(r) for r in cleaning.clean_landed_rows(rows).collect())
 
 
+def test_tagging_does_not_depend_on_row_order(spark, odd_dir):
+    rows = jobs.readable_rows(spark, odd_dir)
+    expected = Counter(cleaning.rejected_rows(cleaning.tag_landed_rows(rows)).collect())
+    for seed in (1, 2):
+        mixed = rows.repartition(5 + seed).orderBy(F.rand())  # another order each time it is read
+        assert Counter(cleaning.rejected_rows(cleaning.tag_landed_rows(mixed)).collect()) == expected
+
+
+def test_very_many_copies_are_all_listed(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_COPIES_AT_ONCE", 7)
+    fields = "path string, date string, open string, high string, low string, close string, volume string, currency string, marketcap string"
+    bar = ("prices/A.csv", "2021-01-01", "1", "1", "1", "1", "1", "USD", None)  # made up for the test
+    tagged = cleaning.tag_landed_rows(spark.createDataFrame([bar] * 50, fields))
+    assert cleaning.rejected_rows(tagged).count() == 49
+    assert cleaning.kept_bars(tagged).count() == 1
+
+
 def test_ingest_counts(spark, odd_dir):
     rows = pd.read_parquet(os.path.join(odd_dir, "quote_rows.parquet"))
     kept, _, readable = brute_force(rows)

@@ -22,7 +22,9 @@ from __future__ import annotations
 
 import csv
 import io
+import itertools
 import os
+import re
 import sys
 import urllib.parse
 from collections.abc import Iterator
@@ -41,8 +43,8 @@ from pricebars.functions import LANDED_FIELDS, strip_ws
 # Task code is shipped by value, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Columns read per line; a file whose header fills them all fails the load.
-MAX_COLUMNS = 32
+# Lines of a file that one batch of the task reader holds.
+LINES_AT_ONCE = 20_000
 
 _LINES_SCHEMA = T.StructType(
     [
@@ -90,17 +92,35 @@ def _decoded_path(column: Column) -> Column:
     return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
 
 
+def _literal(path: str) -> str:
+    """The path with the characters escaped that Spark would read as a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
+def _widest_header(spark: SparkSession, paths: list[str]) -> int:
+    """The largest number of columns in any file's header."""
+
+    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"columns": [len(next(_csv_lines(path), [])) for path in batch["path"]]})
+
+    tasks = min(len(paths), 4 * spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
+    return files.mapInPandas(measure, "columns long").agg(F.max("columns")).first()[0] or 1
+
+
 def _scan_visible(spark: SparkSession, paths: list[str]) -> DataFrame:
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(MAX_COLUMNS)])
+    width = _widest_header(spark, paths)
+    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(width, 1))])
     scanned = (
         spark.read.schema(schema)
         .options(header=False, mode="PERMISSIVE", multiLine=False)
-        .csv(paths)
+        .csv([_literal(p) for p in paths])
         .select(
             _decoded_path(F.col("_metadata.file_path")).alias("path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_line"),
-            F.array(*[F.col(f"_c{i}") for i in range(MAX_COLUMNS)]).alias("_fields"),
+            F.array(*[F.col(f"_c{i}") for i in range(len(schema))]).alias("_fields"),
         )
     )
     return scanned
@@ -113,40 +133,33 @@ def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(urllib.parse.quote(path, safe=":/@"))
 
 
+def _csv_lines(path: str) -> Iterator[list[str]]:
+    """The fields of each line of a file that isn't blank, read as a stream."""
+    fs, inner = _file_system(path)
+    with fs.open_input_stream(inner) as stream, io.TextIOWrapper(stream, encoding="utf-8", newline="") as text:
+        yield from filter(None, csv.reader(text))
+
+
 def _read_hidden(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read whole files named by ``path``; one output row per non-blank line."""
+    """Read the files named by ``path``; one output row per non-blank line."""
     for batch in batches:
         for path in batch["path"]:
-            fs, inner = _file_system(path)
-            with fs.open_input_stream(inner) as stream:
-                text = stream.read().decode("utf-8")
-            lines = [row for row in csv.reader(io.StringIO(text, newline="")) if row]
-            yield pd.DataFrame(
-                {
-                    "path": [path] * len(lines),
-                    "_line": list(range(len(lines))),
-                    "_fields": lines,
-                }
-            )
+            numbered = enumerate(_csv_lines(path))
+            while lines := list(itertools.islice(numbered, LINES_AT_ONCE)):
+                yield pd.DataFrame({"path": path, "_line": [i for i, _ in lines], "_fields": [fields for _, fields in lines]})
 
 
 def _named_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Data lines with each price-file column picked by its header position."""
     names = F.transform(F.col("_header"), lambda name: strip_ws(F.lower(name)))
     joined = lines.join(headers, "path").where(F.col("_line") != F.col("_header_line"))
-    too_wide = (F.size(F.col("_header")) > MAX_COLUMNS) | F.try_element_at(F.col("_header"), F.lit(MAX_COLUMNS)).isNotNull()
     picked = []
     for name in LANDED_FIELDS:
         position = F.array_position(names, F.lit(name))
         picked.append(
             F.when(position > 0, F.try_element_at(F.col("_fields"), position.cast("int"))).alias(name)
         )
-    return joined.select(
-        F.when(too_wide, F.raise_error(F.concat(F.lit("too many columns in "), F.col("path")))).otherwise(
-            F.col("path")
-        ).alias("path"),
-        *picked,
-    )
+    return joined.select("path", *picked)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:

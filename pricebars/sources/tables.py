@@ -17,7 +17,7 @@ from datetime import datetime, timedelta
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.schema import BAR_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
@@ -68,6 +68,24 @@ def run_timestamp(spark: SparkSession, after: datetime | None = None) -> datetim
     return now
 
 
+def load_time(loaded_at: datetime) -> Column:
+    """A load time as a literal that no session time zone shifts."""
+    return F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz")
+
+
+def numbered_rows(
+    spark: SparkSession, path: str, bars: DataFrame, loaded_at: datetime | None = None
+) -> tuple[DataFrame, datetime, int]:
+    """``bars`` as new rows of the raw table at ``path``, their load time and the smallest id they can have."""
+    stored = spark.read.parquet(path).agg(F.max("id").alias("id"), F.max("loaded_at").alias("loaded_at")).first()
+    first_id = (stored["id"] or 0) + 1
+    loaded_at = loaded_at or run_timestamp(spark, stored["loaded_at"])
+    rows = bars.select(
+        (F.monotonically_increasing_id() + F.lit(first_id)).alias("id"), *BAR_COLUMNS, load_time(loaded_at).alias("loaded_at")
+    )
+    return rows.select(*RAW_COLUMNS), loaded_at, first_id
+
+
 def append_raw(
     spark: SparkSession,
     warehouse: str,
@@ -82,20 +100,6 @@ def append_raw(
     the appended rows, read back.
     """
     path = create_raw_table(spark, warehouse, name)
-    stored = spark.read.parquet(path).agg(F.max("id").alias("id"), F.max("loaded_at").alias("loaded_at")).first()
-    first_id = (stored["id"] or 0) + 1
-    loaded_at = loaded_at or run_timestamp(spark, stored["loaded_at"])
-    new_rows = bars.select(
-        (F.monotonically_increasing_id() + F.lit(first_id)).alias("id"),
-        *BAR_COLUMNS,
-        F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz").alias("loaded_at"),
-    )
-    new_rows.select(*RAW_COLUMNS).write.mode("append").parquet(path)
-    return spark.read.parquet(path).where(
-        (F.col("loaded_at") == F.lit(loaded_at.isoformat(" ")).cast("timestamp_ntz")) & (F.col("id") >= first_id)
-    )
-
-
-def copy_table(spark: SparkSession, source: DataFrame, warehouse: str, name: str) -> str:
-    """Store ``source`` as a new table (fails if it exists)."""
-    return write_table(source, warehouse, name, "errorifexists")
+    rows, loaded_at, first_id = numbered_rows(spark, path, bars, loaded_at)
+    rows.write.mode("append").parquet(path)
+    return spark.read.parquet(path).where((F.col("loaded_at") == load_time(loaded_at)) & (F.col("id") >= first_id))

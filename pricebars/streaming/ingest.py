@@ -3,11 +3,12 @@
 Spark's file stream source, like its batch file sources, skips names that
 start with ``_`` or ``.``, and a plain CSV stream binds columns by position.
 So the stream here carries file *arrivals*: a small streaming data source
-lists the folder and emits each new ``*.csv`` file (directly inside it) once,
-in order of (modification time, path).  Its offsets live in the query's
-checkpoint, which is the record of files done.
+lists the folder and emits its ``*.csv`` files (directly inside it) whenever
+the list has changed.  A log of the paths of every batch is the record of
+files done, so a file counts as new by its path, however old it is.  Files
+have to appear whole: write them elsewhere and move them in.
 
-Each micro-batch reads its files with the batch reader
+Each micro-batch reads the files that are new with the batch reader
 (:func:`pricebars.sources.landing.read_price_files`), cleans them and appends
 the rows to the raw table exactly once (:func:`pricebars.plans.incremental.append_once`,
 keyed by the batch id), with the batch's local time as ``loaded_at``.
@@ -17,6 +18,7 @@ change the rows.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 from collections.abc import Iterator
 from datetime import datetime
@@ -29,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricebars.operators.cleaning import clean_landed_rows
 from pricebars.plans.incremental import append_once
 from pricebars.sources.landing import list_price_files, read_price_files
+from pricebars.sources.tables import table_exists
 
 # Task and planning code is shipped by value, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,10 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SOURCE_NAME = "landed_price_files"
 
 
-def _order_key(modified: datetime, path: str) -> str:
-    return f"{modified.timestamp():020.6f}|{path}"
-
-
 class _FilePartition(InputPartition):
     def __init__(self, files: list[tuple[str, datetime]]):
         super().__init__(files)
@@ -51,20 +50,16 @@ class _ArrivalReader(DataSourceStreamReader):
         self.folder = folder
         self.max_files = max_files
 
-    def _arrivals(self) -> list[tuple[str, str, datetime]]:
-        listed = [(_order_key(f.modified, f.path), f.path, f.modified) for f in list_price_files(self.folder)]
-        return sorted(listed)
-
     def initialOffset(self) -> dict:
-        return {"after": ""}
+        return {"listing": ""}
 
     def latestOffset(self) -> dict:
-        arrivals = self._arrivals()
-        return {"after": arrivals[-1][0] if arrivals else ""}
+        names = "\n".join(f.path for f in list_price_files(self.folder))
+        return {"listing": hashlib.sha256(names.encode()).hexdigest() if names else ""}
 
     def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        new = [(path, modified) for key, path, modified in self._arrivals() if start["after"] < key <= end["after"]]
-        return [_FilePartition(new[i : i + self.max_files]) for i in range(0, len(new), self.max_files)]
+        listed = [(f.path, f.modified) for f in list_price_files(self.folder)]
+        return [_FilePartition(listed[i : i + self.max_files]) for i in range(0, len(listed), self.max_files)]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         yield from partition.files
@@ -74,7 +69,7 @@ class _ArrivalReader(DataSourceStreamReader):
 
 
 class LandedPriceFiles(DataSource):
-    """Streaming source of newly landed ``*.csv`` files in the folder given as ``path``.
+    """Streaming source of the ``*.csv`` files in the folder given as ``path``, each time files have landed.
 
     Rows: ``path`` (URI) and ``modified`` (modification time).
     """
@@ -96,14 +91,25 @@ def file_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return spark.readStream.format(SOURCE_NAME).option("path", folder).load()
 
 
+def _new_files(spark: SparkSession, log: str, batch: DataFrame, batch_id: int) -> list[str]:
+    """The files of a batch that no earlier batch had; a batch that is repeated keeps its files."""
+    own = f"{log}/batch={batch_id}"
+    if not table_exists(spark, own):
+        new = batch.select("path").distinct()
+        if table_exists(spark, log):
+            new = new.join(spark.read.parquet(log).select("path"), "path", "left_anti")
+        new.coalesce(1).write.mode("overwrite").parquet(own)
+    return [row["path"] for row in spark.read.parquet(own).collect()]
+
+
 def ingest_stream(spark: SparkSession, folder: str, warehouse: str, checkpoint: str, state: str) -> StreamingQuery:
     """Start ingesting ``folder`` into the warehouse's raw table.
 
-    ``checkpoint`` holds the stream's progress and ``state`` the append log.
+    ``checkpoint`` holds the stream's progress and ``state`` the logs of files and appends.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paths = [row["path"] for row in batch.select("path").collect()]
+        paths = _new_files(spark, f"{state.rstrip('/')}/files", batch, batch_id)
         if not paths:
             return
         append_once(

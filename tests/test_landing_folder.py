@@ -68,3 +68,17 @@ def test_folder_load_appends_clean_rows(spark, scratch):
     again = load_folder(spark, landing, warehouse)
     assert min(r.id for r in again.appended.collect()) > max(r.id for r in appended)
     assert read_table(spark, warehouse, "raw_token_prices").count() == 14
+
+
+def test_reads_names_with_brackets_and_any_number_of_columns(spark, scratch):
+    landing = os.path.join(scratch, "prices")
+    # Made-up price files for the test.
+    bar = "Date,Open,High,Low,Close\n2021-01-01,1,1,1,1\n"
+    names = ["Foo [1].csv", "Bar{x}.csv", "Baz{a,b}*?.csv", "Foo 1.csv"]
+    for name in names:
+        _write(landing, name, bar)
+    extra = [f"Extra{i}" for i in range(40)]
+    _write(landing, "Wide.csv", ",".join([*extra, "Close", "Date"]) + "\n" + ",".join([*["x"] * 40, "7", "2021-01-02"]) + "\n")
+    rows = read_landing_folder(spark, landing).collect()
+    assert Counter(r.path.rsplit("/", 1)[-1] for r in rows) == dict.fromkeys([*names, "Wide.csv"], 1)
+    assert [(r.close, r.date) for r in rows if r.path.endswith("Wide.csv")] == [("7", "2021-01-02")]

@@ -1,7 +1,6 @@
 """Streaming maintenance ends with the batch results, across a restart."""
 
 import os
-import time
 from collections import Counter
 
 import pytest
@@ -61,17 +60,24 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
     }
     query = ingest.ingest_stream(spark, landing, warehouse, checkpoint, state)
     for name, text in files.items():
-        with open(os.path.join(landing, name), "w") as handle:
+        with open(os.path.join(scratch, "unfinished"), "w") as handle:
             handle.write(text)
-        time.sleep(0.01)
+        os.replace(os.path.join(scratch, "unfinished"), os.path.join(landing, name))
         query.processAllAvailable()
     query.stop()
     query = ingest.ingest_stream(spark, landing, warehouse, checkpoint, state)
-    with open(os.path.join(landing, "D.csv"), "w") as handle:
+    with open(os.path.join(scratch, "unfinished"), "w") as handle:
         handle.write("Date,Open,High,Low,Close,Volume\n2021-01-03,1,1,1,1,2.5\n")
+    os.replace(os.path.join(scratch, "unfinished"), os.path.join(landing, "D.csv"))
+    query.processAllAvailable()
+    late = os.path.join(scratch, "late.csv")  # lands last, but is older than all others
+    with open(late, "w") as handle:
+        handle.write("Date,Open,High,Low,Close,Volume\n2020-01-03,1,1,1,1,1\n")
+    os.utime(late, (1e9, 1e9))
+    os.replace(late, os.path.join(landing, "E.csv"))
     query.processAllAvailable()
     query.stop()
     raw = read_table(spark, warehouse, "raw_token_prices").collect()
-    assert Counter(r.token_name for r in raw) == {"A": 2, "_B": 1, "D": 1}
-    assert len({r.id for r in raw}) == 4
+    assert Counter(r.token_name for r in raw) == {"A": 2, "_B": 1, "D": 1, "E": 1}
+    assert len({r.id for r in raw}) == 5
     assert [r.volume for r in raw if r.token_name == "D"] == [2]

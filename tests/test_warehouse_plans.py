@@ -84,20 +84,28 @@ def test_incremental_load_survives_stops(spark, tables, scratch):
     assert len(loads) >= days
 
 
-def test_append_once_after_a_crash(spark, tables, scratch):
-    state = os.path.join(scratch, "state")
+def test_append_once_after_a_crash(spark, tables, scratch, monkeypatch):
+    state, raw = os.path.join(scratch, "state"), "raw_token_prices"
     bars = jobs.clean_quote_rows(spark, tables)
 
-    def failing():
+    def failing(*_):
         raise RuntimeError("stopped before the append")
 
+    def partly(spark, staged_path, raw_path, loaded_at):
+        spark.read.parquet(staged_path).limit(10).write.mode("append").parquet(raw_path)
+        raise RuntimeError("stopped in the middle of the append")
+
     with pytest.raises(RuntimeError):
         incremental.append_once(spark, scratch, state, "b1", failing)
-    assert incremental.append_once(spark, scratch, state, "b1", lambda: bars)
-    assert not incremental.append_once(spark, scratch, state, "b1", lambda: bars)
-    # a crash after the append committed but before the log recorded it
-    incremental._record(spark, state, "b2", incremental.run_timestamp(spark, read_table(spark, scratch, "raw_token_prices").agg(F.max("loaded_at")).first()[0]), "started")
-    logged = incremental._log(spark, state)["b2"][0]
-    append_raw(spark, scratch, bars, loaded_at=logged)
-    assert incremental.append_once(spark, scratch, state, "b2", lambda: bars)
-    assert read_table(spark, scratch, "raw_token_prices").count() == 2 * bars.count()
+    for batch, stopped in (("b1", partly), ("b2", failing)):
+        with monkeypatch.context() as patch:
+            patch.setattr(incremental, "_append_missing", stopped)
+            with pytest.raises(RuntimeError):
+                incremental.append_once(spark, scratch, state, batch, lambda: bars)
+        assert incremental.append_once(spark, scratch, state, batch, failing)  # the staged rows are enough
+        assert not incremental.append_once(spark, scratch, state, batch, lambda: bars)
+    stored = read_table(spark, scratch, raw)
+    expected = Counter(tuple(r) for r in bars.unionAll(bars).collect())
+    assert Counter(tuple(r) for r in stored.select(*bars.columns).collect()) == expected
+    assert stored.select("id").distinct().count() == stored.count()
+    assert stored.select("loaded_at").distinct().count() == 2

@@ -15,6 +15,8 @@ its ``prices`` folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ from pricebars.operators.approx import approx_distinct_by_month, approx_quantile
 from pricebars.operators.daily import daily_prices, with_daily_range
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, single_currency_monthly, weekly_summary
+from pricebars.operators.sequence import checkpoint_dir
+from pricebars.schema import DAILY_TABLE, MONTHLY_TABLE, QUARANTINE_TABLE, WEEKLY_TABLE
+from pricebars.sources.tables import read_table, write_table
 
 LANDING_FOLDER = "prices"
 
@@ -63,8 +68,17 @@ def readable_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- layers -------------------------------------------------------------------
 
 
-def build_daily_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_prices(raw_table(spark, tables_dir))
+def _stored(df: DataFrame, name: str, mode: str, warehouse: str | None) -> DataFrame:
+    """Write a table of a warehouse folder, by default a new one under the checkpoint folder, and read it back."""
+    spark = df.sparkSession
+    warehouse = warehouse or f"{checkpoint_dir(spark).rstrip('/')}/warehouse-{uuid.uuid4().hex}"
+    write_table(df, warehouse, name, mode)
+    return read_table(spark, warehouse, name)
+
+
+def build_daily_prices(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Create the daily table; fails if the warehouse has one."""
+    return _stored(daily_prices(raw_table(spark, tables_dir)), DAILY_TABLE, "errorifexists", warehouse)
 
 
 def daily_prices_window_30(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +90,14 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_daily_range(raw_table(spark, tables_dir))
 
 
-def build_weekly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weekly_summary(_daily(spark, tables_dir))
+def build_weekly_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Create the weekly table; fails if the warehouse has one."""
+    return _stored(weekly_summary(_daily(spark, tables_dir)), WEEKLY_TABLE, "errorifexists", warehouse)
 
 
-def build_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return monthly_summary(_daily(spark, tables_dir))
+def build_monthly_summary(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Create the monthly table, in place of the one the warehouse has."""
+    return _stored(_monthly(spark, tables_dir), MONTHLY_TABLE, "overwrite", warehouse)
 
 
 def currency_normalized_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,15 +112,15 @@ def _monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_retention_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volume_retention(_monthly(spark, tables_dir))
+    return reports.ordered_output(reports.volume_retention(_monthly(spark, tables_dir)), "volume_retention")
 
 
 def volatility_index_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.volatility_index(_monthly(spark, tables_dir))
+    return reports.ordered_output(reports.volatility_index(_monthly(spark, tables_dir)), "volatility_index")
 
 
 def crash_recovery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.crash_recovery(_monthly(spark, tables_dir))
+    return reports.ordered_output(reports.crash_recovery(_monthly(spark, tables_dir)), "crash_recovery")
 
 
 def crash_recovery_deep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,8 +254,10 @@ def clean_quote_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_landed_rows(readable_rows(spark, tables_dir))
 
 
-def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_rows(cleaning.tag_landed_rows(readable_rows(spark, tables_dir)))
+def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the landed rows that cleaning drops, with the reason, to the quarantine table."""
+    rejected = cleaning.rejected_rows(cleaning.tag_landed_rows(readable_rows(spark, tables_dir)))
+    return _stored(rejected, QUARANTINE_TABLE, "overwrite", warehouse)
 
 
 def cleaning_audit_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ the step it was running.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -27,7 +28,9 @@ from pricebars.operators.reports import crash_recovery, volatility_index, volume
 from pricebars.operators.rollups import monthly_summary, weekly_summary
 from pricebars.schema import DAILY_TABLE, MONTHLY_TABLE, RAW_TABLE, WEEKLY_TABLE
 from pricebars.sources.landing import read_landing_folder
-from pricebars.sources.tables import append_raw, read_table, table_path, write_table
+from pricebars.sources.tables import append_raw, read_table, write_table
+
+log = logging.getLogger(__name__)
 
 REPORT_LAYERS = ("volume_retention", "volatility_index", "crash_recovery")
 LAYER_COUNTS_SCHEMA = "layer string, row_count bigint"
@@ -85,12 +88,16 @@ class FolderLoad:
 def load_folder(spark: SparkSession, folder: str, warehouse: str) -> FolderLoad:
     """Read, clean and append a landing folder to the warehouse's raw table.
 
-    The raw table is created if absent; the load is one append commit.
+    The raw table is created if absent; the load is one append commit, and its
+    counts are logged.
     """
     rows = read_landing_folder(spark, folder)
     bars = clean_landed_rows(rows)
     appended = append_raw(spark, warehouse, bars)
-    return FolderLoad(appended, ingest_counts(rows, bars))
+    counts = ingest_counts(rows, bars)
+    done = counts.first()
+    log.info("loaded %s: %s", folder, done.asDict())
+    return FolderLoad(appended, spark.createDataFrame([done], counts.schema))
 
 
 def files_to_reports(spark: SparkSession, folder: str, warehouse: str) -> tuple[DataFrame, DataFrame]:
@@ -146,16 +153,11 @@ def write_mode_rerun(spark: SparkSession, bars: DataFrame, warehouse: str) -> Da
     )
 
 
-def layer_path(warehouse: str, name: str) -> str:
-    return table_path(warehouse, name)
-
-
 __all__ = [
     "REPORT_LAYERS",
     "FolderLoad",
     "Reports",
     "files_to_reports",
-    "layer_path",
     "load_and_build",
     "load_folder",
     "reports_from_monthly",

@@ -71,3 +71,4 @@ RAW_TABLE = "raw_token_prices"
 DAILY_TABLE = "daily_token_prices"
 WEEKLY_TABLE = "weekly_token_summary"
 MONTHLY_TABLE = "monthly_token_summary"
+QUARANTINE_TABLE = "rejected_price_rows"

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from pricebars import jobs
+from pricebars.operators.daily import with_daily_range
+from pricebars.operators.rollups import monthly_summary
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +20,7 @@ def _plan(df):
 
 @pytest.mark.parametrize(
     "name",
-    ["build_daily_prices", "build_weekly_summary", "build_monthly_summary", "volume_retention_report",
+    ["daily_prices_window_30", "incomplete_weeks_report", "currency_normalized_monthly", "volume_retention_report",
      "crash_recovery_report", "clean_quote_rows", "duplicate_bar_audit", "token_scorecard"],
 )
 def test_no_python_and_no_cartesian(spark, tables, name):
@@ -28,7 +30,7 @@ def test_no_python_and_no_cartesian(spark, tables, name):
 
 
 def test_one_shuffle_from_raw_to_monthly(spark, tables):
-    plan = _plan(jobs.build_monthly_summary(spark, tables))
+    plan = _plan(monthly_summary(with_daily_range(jobs.raw_table(spark, tables))))
     assert plan.count("Exchange hashpartitioning") == 1
 
 

@@ -4,6 +4,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from pricebars import jobs
@@ -12,7 +13,7 @@ from pricebars.operators.rollups import monthly_summary, weekly_summary
 from pricebars.plans import incremental
 from pricebars.plans.warehouse import warehouse_refresh, write_mode_rerun
 from pricebars.schema import DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS, WEEKLY_COLUMNS
-from pricebars.sources.tables import append_raw, read_table, write_table
+from pricebars.sources.tables import read_table, write_table
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,23 @@ def test_append_once_after_a_crash(spark, tables, scratch, monkeypatch):
     assert Counter(tuple(r) for r in stored.select(*bars.columns).collect()) == expected
     assert stored.select("id").distinct().count() == stored.count()
     assert stored.select("loaded_at").distinct().count() == 2
+
+
+def test_built_tables_are_stored(spark, tables, scratch):
+    for build, name in ((jobs.build_daily_prices, "daily_token_prices"), (jobs.build_weekly_summary, "weekly_token_summary")):
+        built = build(spark, tables, scratch)
+        assert built.count() == read_table(spark, scratch, name).count() > 0
+        with pytest.raises(AnalysisException, match="(?i)already.exists"):
+            build(spark, tables, scratch)
+    for build, name in ((jobs.build_monthly_summary, "monthly_token_summary"), (jobs.quarantine_rejected_rows, "rejected_price_rows")):
+        first = build(spark, tables, scratch).count()
+        assert build(spark, tables, scratch).count() == read_table(spark, scratch, name).count() == first > 0
+
+
+def test_reports_are_sorted(spark, tables):
+    retention = [(r.token_name, r.month_start) for r in jobs.volume_retention_report(spark, tables).collect()]
+    assert retention == sorted(retention)
+    risk = [(-r.avg_monthly_volatility, r.token_name) for r in jobs.volatility_index_report(spark, tables).collect()]
+    assert risk == sorted(risk)
+    recovery = [(r.token_name, r.months_after_crash) for r in jobs.crash_recovery_report(spark, tables).collect()]
+    assert recovery == sorted(recovery)

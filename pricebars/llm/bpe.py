@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Words up to this length are remembered, in a table of bounded size.
 REMEMBERED_LENGTH = 48
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -92,11 +92,12 @@ class BytePairTokenizer:
     @lru_cache(maxsize=1 << 18)
     def compatible(self, left: int, right: int) -> bool:
         """Whether these two tokens, side by side, are what BPE makes of their bytes."""
+        merges, rights = self.merges, self.edge(right, 0)
         for a, a_used in self.edge(left, 1):
-            for b, b_used in self.edge(right, 0):
-                rank = self.merges.get((a, b), (len(self.merges),))[0]
+            for b, b_used in rights:
+                merge = merges.get((a, b))
                 # of equal merges the left one comes first
-                if rank < a_used and (rank <= b_used if b_used < len(self.merges) else rank < b_used):
+                if merge and merge[0] < a_used and merge[0] <= b_used:
                     return False
         return True
 

@@ -28,7 +28,7 @@ LISTED = {
     "ip": r"^(?!0|127\.|255\.)",
     "card": r"^(4|5[1-5]|2[2-7]|3[47]|6)",
     "phone": r"^\+(1|3[0-9]|4[0-9]|[5-9])",
-    "secret": r"^(AKIA|ghp|sk|xox|eyJ)|^[0-9a-f]+$",
+    "secret": r"^(AKIA|ghp|sk|xox|eyJ)|^[0-9A-Fa-f]+$",
 }
 #: Words just before a value that announce it.
 ANNOUNCED = r"(?i)(mail|contact|phone|tel|call|fax|mobile|card|visa|address|password|passwd|pwd|token|secret|key|ip)\W{0,4}$"
@@ -129,7 +129,7 @@ def private_spans(
             features = np.array([[int(c) for c in r["votes"][1:]] for r in own], dtype=float)
             counts = np.array([r["count"] for r in own], dtype=float)
             chance = train_classifier(features, estimate_reliability(features, counts), counts)
-            real += [r["votes"] for r, p, f in zip(own, chance, features, strict=True) if p > surely and f[:3].sum() >= 2]
+            real += [r["votes"] for r, p in zip(own, chance, strict=True) if p > surely]
     names = F.array(*map(F.lit, PATTERNS))
     kept = F.filter(spans, lambda s: s["certain"] | s["votes"].isin(real) if real else s["certain"])
     return found.withColumn(spans, F.transform(kept, lambda s: F.struct(

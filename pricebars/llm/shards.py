@@ -1,6 +1,7 @@
 """Shards with the mixture of the whole: proportional stratified interleaving.
 
-Rows are shuffled with a seed inside each source and get the fraction of the source before them;
+Rows are shuffled with a seed inside each source and get the fraction of the source before them,
+shifted by a part of a row that differs from source to source;
 in the order of that fraction every stretch holds all sources in proportion, so it is cut into
 equal shards.  Ranks are counted by slices of the shuffle, so no source and no cut is one task.
 """
@@ -50,8 +51,9 @@ def mixed_shards(docs: DataFrame, shards: int = 8, seed: int = 7, source: str =
     ).withColumn("shuffled", F.xxhash64(F.lit(seed), "doc_id", "text_crc32", "size"))
     ties = ["doc_id", "text_crc32", "size"]
     ranked = _numbered(rows, ["stratum"], F.shiftright("shuffled", 54), ["shuffled", *ties], "rank")
-    # half a row in, so that small sources spread over all shards instead of meeting in the first
-    ranked = ranked.withColumn("fraction", (F.col("rank") + 0.5) / F.col("rank_count"))
+    # each source begins at its own part of a row, so that small sources spread evenly instead of meeting at the same fractions
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 11) / F.lit(2.0**53)
+    ranked = ranked.withColumn("fraction", (F.col("rank") + offset) / F.col("rank_count"))
     placed = _numbered(ranked, [], F.floor(F.col("fraction") * SLICES), ["fraction", "shuffled", "stratum", *ties], "place")
     shard = F.expr(f"(place * {shards}) div place_count")
     return placed.withColumn("shard", shard.cast("int")).select(

@@ -30,3 +30,10 @@ def test_seed_fixes_the_result_and_few_rows_work(spark):
     assert first == sorted(map(tuple, mixed_shards(rows.repartition(3)).collect()))
     assert len({r[3] for r in first}) == 5
     assert mixed_shards(rows.limit(0)).count() == 0
+
+
+def test_many_small_sources_spread_over_all_shards(spark):
+    rows = [(i, "a", f"only {i}" if i % 3 == 0 else f"big {i % 2}", "", 0) for i in range(6_000)]
+    found = mixed_shards(spark.createDataFrame(rows, SCHEMA)).collect()
+    small = Counter(r.shard for r in found if r.doc_id % 3 == 0)
+    assert all(abs(small[shard] - 250) < 75 for shard in range(8)), small

@@ -21,6 +21,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data dfn em font i img kbd
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style noscript template title textarea select option button svg iframe object canvas".split())
+#: Elements that can stand in a head; anything else ends a head that was left open.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 #: Start tags that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 NAME = re.compile(r"[a-z]+")
@@ -46,7 +48,15 @@ class Blocks(HTMLParser):
                 self.blocks.append((text, self.linked, frozenset().union(*(f for _, f in self.open))))
             self.parts, self.linked = [], 0
 
+    def end_head(self):
+        """End a head whose end tag was left out; what stands inside its elements doesn't end it."""
+        if self.open and self.open[-1][0] == "head":
+            self.end_block()
+            self.leave("head")
+
     def handle_starttag(self, tag, attrs):
+        if tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -75,6 +85,8 @@ class Blocks(HTMLParser):
                     return
 
     def handle_data(self, data):
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data.strip()) if self.links else 0

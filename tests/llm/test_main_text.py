@@ -11,12 +11,19 @@ def test_labelled_pages_are_learnt():
         assert FIELD.decode([(t, n, a - {"<keep>"}) for t, n, a in blocks]) == ["<keep>" in a for _, _, a in blocks]
 
 
+def test_text_ends_an_open_head():
+    assert [text for text, *_ in read_blocks("<head><title>T</title>\n Plain words<p>More")] == ["Plain words", "More"]
+    assert [text for text, *_ in read_blocks("<head><template><p>Never shown</p></template></head><p>Shown")] == ["Shown"]
+
+
 def test_unseen_pages(spark):
     pages = {
         "<html><head><title>T</title><style>p{}</style><script>var x='</p>';</script></head><body><nav><ul><li><a href=x>Menu</a></li></ul></nav>"
         "<article><h1>A &amp; B</h1><p>One\n two<br>three &eacute; <b>bold.</p><p>Next one ends here.</p></article>"
         "<section class='comments'><p>A reader's own words here.</p></section><footer>&copy; all</footer>": "A & B\n\nOne two three é bold.\n\nNext one ends here.",
         "<article><p>Cut off in the mid": "Cut off in the mid",
+        "<head><title>T</title><body><article><p>Story": "Story",
+        "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p{}</style>\n<article><p>No body tag": "No body tag",
         "": "", None: "", "<nav><a>only</a></nav>": "",
     }
     rows = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id long, html string, text string")

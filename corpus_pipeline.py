@@ -8,16 +8,23 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebars.llm.benchmarks import contaminated_words
 from pricebars.llm.bpe import encode_texts, load_tokenizer
-from pricebars.llm.near_text import near_text_groups
+from pricebars.llm.near_text import near_text_classes
 from pricebars.llm.private_data import private_spans, redacted
 from pricebars.llm.toxicity import fit_toxicity, toxicity_scores
 
 TOXIC_FROM = 0.7
+#: What tells rows apart: ids can be missing, or stand on several texts.
+ROW_KEY = ["id_key", "text_key"]
+
+
+def with_id_key(rows: DataFrame) -> DataFrame:
+    """`rows` with a number for each doc_id, a missing one included."""
+    return rows.withColumn("id_key", F.xxhash64(F.col("doc_id").isNull(), F.col("doc_id").cast("long")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -27,16 +34,25 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-equal ones, the one with the smallest id; texts without words all stay."""
-    groups = near_text_groups(docs)
-    spare = groups.where("n_shingles > 0 and doc_id != component_id").select("doc_id")
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-equal documents, one with the smallest id; texts without words all stay."""
+    rows = with_id_key(near_text_classes(docs))
+    alone = [F.when(F.col("class").isNull(), F.col(key)).alias(f"own_{key}") for key in ROW_KEY]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)).alias("first")
+    kept = rows.groupBy("class", *alone).agg(first).select(*(f"first.{key}" for key in ROW_KEY), F.col("class").isNull().alias("wordless"))
+    # rows can repeat whole: one of them stays, whichever order they come in
+    copies = Window.partitionBy(*ROW_KEY, "copy").orderBy(F.xxhash64(*docs.columns))
+    return (
+        with_id_key(docs.withColumn("text_key", F.xxhash64("text"))).join(kept, ROW_KEY)
+        .withColumn("copy", F.when(F.col("wordless"), F.monotonically_increasing_id()))
+        .withColumn("number", F.row_number().over(copies)).where("number = 1").select(*docs.columns)
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     found = contaminated_words(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    hit = with_id_key(found.where("n_hit > 0")).select(*ROW_KEY)
+    return with_id_key(docs.withColumn("text_key", F.xxhash64("text"))).join(hit, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -120,8 +120,21 @@ def near_text_groups(
     always share a component, rows that repeat an id stay apart rows, and a null id keeps null
     unless a linked row has one.  Other columns are ignored; an empty table gives no rows.
     """
+    keyed = near_text_classes(docs, text, doc_id, shingle, percent)
+    smallest = keyed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    return keyed.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_text_classes(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 75
+) -> DataFrame:
+    """(doc_id, text_key, n_shingles, class) of every row of `docs`: linked rows, and only they, share a class.
+
+    The class depends on texts alone, so it also tells rows apart that have no id or repeat one; texts
+    without words have none.  text_key is the text's xxhash64.
+    """
     spark = docs.sparkSession
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
 
     def count_cells(batches):
         total = np.zeros(1 << CELL_BITS, dtype=np.int64)
@@ -188,16 +201,14 @@ def near_text_groups(
                 keys.append(key)
                 sets.append(tokens.tobytes() if key is not None and may_hold(in_cluster.value, np.array([key]))[0] else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sets, pa.binary())],
-                names=["doc_id", "n_shingles", "id", "tokens"])
+                [batch["doc_id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(sets, pa.binary())],
+                names=["doc_id", "text_key", "n_shingles", "id", "tokens"])
 
-    keyed = rows.mapInArrow(gather, "doc_id long, n_shingles long, id long, tokens binary").checkpoint()
+    keyed = rows.mapInArrow(gather, "doc_id long, text_key long, n_shingles long, id long, tokens binary").checkpoint()
     clustered = keyed.where("tokens is not null").groupBy("id").agg(F.first("tokens").alias("tokens")).join(candidates, "id")
     parts = candidates.groupBy("component").agg(F.count("*").alias("members"))
     links = components(_verified(clustered, parts, percent))
-    keyed = keyed.drop("tokens").join(links, "id", "left").withColumn("class", F.coalesce("component", "id"))
-    smallest = keyed.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return keyed.join(smallest, "class", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return keyed.drop("tokens").join(links, "id", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component", "id").alias("class"))
 
 
 def _verified(clustered: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:

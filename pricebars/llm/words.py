@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +56,18 @@ class Words:
         power, inverse = _powers(1 << (len(self.codes) - 1).bit_length())
         return mix(np.add.reduceat(self.codes * power[: len(self.codes)], self.starts) * inverse[self.starts])
 
+    @cached_property
+    def _sums(self) -> np.ndarray:
+        power, _ = _powers(1 << (len(self.codes) - 1).bit_length())
+        return np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(self.codes * power[: len(self.codes)], dtype=np.uint64)])
+
+    def hashes_between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash for each stretch of bytes; a whole word's is that of hashes()."""
+        if not len(starts):
+            return np.zeros(0, dtype=np.uint64)
+        _, inverse = _powers(1 << (len(self.codes) - 1).bit_length())
+        return mix((self._sums[ends] - self._sums[starts]) * inverse[starts])
+
     def text(self, first: int, end: int) -> str:
         """Words number first to end - 1, lower-cased A-Z, with single spaces between."""
         lower = [self.data[s:e].tobytes().lower() for s, e in zip(self.starts[first:end], self.ends[first:end], strict=True)]

@@ -41,3 +41,17 @@ def test_odd_rows(spark):
         scored = toxicity_scores(docs, fit_toxicity(docs, known)).collect()
         assert len(scored) == 4 and all(0 <= r.score < 0.7 for r in scored)
     assert toxicity_scores(docs.limit(0), fit_toxicity(docs.limit(0), labels)).count() == 0
+
+
+def test_words_are_told_apart_by_their_ends(spark):
+    # nonsense made up for the test: toxic and clean words with the same beginning
+    pairs = [("приворук", "приволеса"), ("天地玄黄宇宙", "天地人和宇宙"), ("commonzagg", "commonplace")]
+    rng, rows = random.Random(2), []
+    for i in range(1200):
+        words = [f"w{rng.randrange(300)}" for _ in range(30)]
+        words[rng.randrange(30)] = rng.choice(pairs)[i % 4 > 0]
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"), F.expr("doc_id < 900"))
+    found = toxicity_scores(docs, model).where("doc_id >= 900").collect()
+    assert [r.doc_id for r in found if (r.score >= 0.7) != (r.toxic == 1)] == []

@@ -44,13 +44,15 @@ def count_document_tokens(
                     {"path": [path], "block": [block], "past": [block * block_tokens + len(ids)], "ends": [ends]},
                     schema=pa.schema({"path": pa.string(), "block": pa.int64(), "past": pa.int64(), "ends": pa.list_(pa.int64())}))
 
-    found = blocks.mapInArrow(find, "path string, block long, past long, ends array<long>")
+    found = blocks.mapInArrow(find, "path string, block long, past long, ends array<long>").checkpoint()
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     final = F.lead("block").over(Window.partitionBy("path").orderBy("block")).isNull()
-    stitched = found.select(
-        "path", "past", "ends", final.alias("final"),
-        F.coalesce(F.max(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1)).over(earlier) + 1, F.lit(0)).alias("open"),
-        F.coalesce(F.sum(F.size("ends")).over(earlier), F.lit(0)).alias("before"))
+    # a file's running sums are one task, so they get a few numbers of each block and not its separators
+    sums = found.select("path", "block", F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1).alias("last"), F.size("ends").alias("count")).select(
+        "path", "block", final.alias("final"),
+        F.coalesce(F.max("last").over(earlier) + 1, F.lit(0)).alias("open"),
+        F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    stitched = found.join(sums, ["path", "block"])
     # a last document without a separator ends with the file
     last = F.coalesce(F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1) + 1, F.col("open"))
     ends = F.when(F.col("final") & (last < F.col("past")), F.concat("ends", F.array("past"))).otherwise(F.col("ends"))

@@ -20,3 +20,15 @@ def test_counts_across_block_edges(spark, scratch):
     for r in count_document_tokens(spark, scratch, 9, block_tokens=64).orderBy("path", "number").collect():
         found[r.path.rsplit("/", 1)[1][0]].append(tuple(r[1:]))
     assert found == wanted
+
+
+def test_running_sums_get_no_separators(spark, scratch):
+    np.array([1, 9, 2, 9], dtype="<u2").tofile(f"{scratch}/a.bin")
+    waiting, windows = [count_document_tokens(spark, scratch, 9)._jdf.queryExecution().optimizedPlan()], []
+    while waiting:
+        node = waiting.pop()
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        waiting += children
+        if node.nodeName() == "Window":
+            windows.append(children[0].schema().simpleString())
+    assert windows and not any("array" in columns for columns in windows)

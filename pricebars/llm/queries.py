@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.benchmarks import contaminated_words
-from pricebars.llm.bpe import decode_ids, encode_texts, load_tokenizer
+from pricebars.llm.bpe import encode_texts, load_tokenizer
 from pricebars.llm.main_text import extract_main_text
 from pricebars.llm.near_text import near_text_groups
 from pricebars.llm.near_vectors import near_vector_groups
@@ -34,12 +34,10 @@ def _sha256(text: Column) -> Column:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's number of BPE tokens, with digests of the ids and of the text they decode to."""
-    tokenizer = load_tokenizer()
-    docs = decode_ids(encode_texts(table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer), tokenizer)
-    ids = F.coalesce("ids", F.array().cast("array<int>"))
+    docs = encode_texts(table(spark, tables_dir, "documents"), load_tokenizer(), decoded="decoded", keep=["doc_id"])
     return docs.select(
-        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
-        _sha256(F.array_join(ids.cast("array<string>"), ",")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids."""
-    return encode_texts(docs, load_tokenizer()).select("doc_id", "lang", "source", "ids", F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"))
+    return encode_texts(docs, load_tokenizer(), keep=["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.llm.benchmarks import contaminated_words
 from pricebars.llm.bpe import encode_texts, load_tokenizer
+from pricebars.llm.hard_negatives import hard_negatives
 from pricebars.llm.main_text import extract_main_text
+from pricebars.llm.manifest import folded_root, merkle_manifest, proof_digest, row_digest
 from pricebars.llm.near_text import near_text_groups
 from pricebars.llm.near_vectors import near_vector_groups
 from pricebars.llm.private_data import BASE, PATTERNS, private_spans
+from pricebars.llm.quality import text_quality
 from pricebars.llm.shards import mixed_shards
 from pricebars.llm.toxicity import fit_toxicity, toxicity_scores
 from pricebars.llm.url_rules import judge_urls
@@ -94,3 +99,30 @@ def private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.size(of_kind(base, kind)).cast("long").alias(f"n_{kind}") for kind in BASE),
         _sha256(named(base)).alias("base_sha256"), named(ordered).alias("spans"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measures of every document, and whether it is kept: long enough, not repetitive, and probably good by the rules' votes."""
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return text_quality(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("probability") > 0.5)).alias("kept"), "probability")
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's proof in the manifest, tried on texts of which a fifth were lower-cased since."""
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = row_digest(*values, F.translate("text", ascii_uppercase, ascii_lowercase))
+    presented = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, changed)
+    proofs = merkle_manifest(table(spark, tables_dir, "documents"), carry={"presented": presented})
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"),
+        folded_root(F.coalesce("presented", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh one counts under the next label, as a mislabelled one would."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    found = hard_negatives(table(spark, tables_dir, "embeddings").withColumn("label", label), F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), "negative_id", "positive_score", "negative_score")

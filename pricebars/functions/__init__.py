@@ -15,6 +15,7 @@ from pricebars.functions.numeric import (
     STD_DEV,
     VOLUME_SUM,
     exact_mean,
+    mean_of_sum,
     pct,
     rounded_stddev,
     volume_decimal,
@@ -47,6 +48,7 @@ __all__ = [
     "exact_mean",
     "file_base_name",
     "header_names",
+    "mean_of_sum",
     "missing_to_null",
     "month_start",
     "months_between_starts",

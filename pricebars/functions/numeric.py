@@ -46,8 +46,12 @@ def exact_mean(value: Column, in_scale: int, places: int, out_type: str) -> Colu
     12 places before the result is rounded half away from zero to ``places``.
     NULL when the group has no non-NULL value.
     """
-    total = F.sum(value).cast(_SUM_WIDTH[in_scale])
-    return F.round(F.try_divide(total, F.count(value)), places).cast(out_type)
+    return mean_of_sum(F.sum(value), F.count(value), in_scale, places, out_type)
+
+
+def mean_of_sum(total: Column, count: Column, in_scale: int, places: int, out_type: str) -> Column:
+    """The mean that :func:`exact_mean` gives, from a sum and a count taken before."""
+    return F.round(F.try_divide(total.cast(_SUM_WIDTH[in_scale]), count), places).cast(out_type)
 
 
 def rounded_stddev(value: Column, places: int = 8, out_type: str = STD_DEV) -> Column:

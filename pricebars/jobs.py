@@ -15,6 +15,7 @@ its ``prices`` folder.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,16 @@ from pyspark.sql import functions as F
 from pricebars.functions import readable_path
 from pricebars.operators import audits, cleaning, drawdown, findings, reports
 from pricebars.operators.approx import approx_distinct_by_month, approx_quantiles_by_key, approx_risk_quartiles
+from pricebars.operators.consolidation import consolidated_bars, resent_files
 from pricebars.operators.daily import daily_prices, with_daily_range
+from pricebars.operators.forecast import crash_forecast as forecast_crashes
+from pricebars.operators.history import monthly_summary_history as monthly_versions
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
+from pricebars.operators.market import market_sensitivity, volume_survival_curve as survival_curve
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, single_currency_monthly, weekly_summary
-from pricebars.operators.sequence import checkpoint_dir
+from pricebars.operators.sequence import checkpoint_dir, reuse_once
+from pricebars.plans.publishing import publish_report, read_report
+from pricebars.plans.warehouse import reports_from_monthly
 from pricebars.schema import DAILY_TABLE, MONTHLY_TABLE, QUARANTINE_TABLE, WEEKLY_TABLE
 from pricebars.sources.tables import read_table, write_table
 
@@ -100,6 +107,10 @@ def build_monthly_summary(spark: SparkSession, tables_dir: str, warehouse: str |
     return _stored(_monthly(spark, tables_dir), MONTHLY_TABLE, "overwrite", warehouse)
 
 
+def monthly_summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_versions(_daily(spark, tables_dir))
+
+
 def currency_normalized_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return single_currency_monthly(_daily(spark, tables_dir))
 
@@ -163,6 +174,24 @@ def incomplete_weeks_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incomplete_weeks(weekly_summary(_daily(spark, tables_dir)))
 
 
+def publish_reports(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the three reports as CSV files, by default in a new folder under the checkpoint folder, and read their main figures back."""
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/reports-{uuid.uuid4().hex}"
+    built = reports_from_monthly(reuse_once(_monthly(spark, tables_dir)))
+    figures = {
+        "volume_retention": (built.volume_retention, "month_start", "volume_retention_pct"),
+        "volatility_index": (built.volatility_index, None, "avg_monthly_volatility"),
+        "crash_recovery": (built.crash_recovery, "crash_month", "price_recovery_pct"),
+    }
+    parts = []
+    for name, (report, month, value) in figures.items():
+        publish_report(report, folder, name)
+        parts.append(read_report(spark, folder, name, report.schema).select(
+            F.lit(name).alias("report"), "position", "token_name", (F.col(month) if month else F.lit(None)).cast("date").alias("month"),
+            F.col(value).cast("decimal(27,4)").alias("value")))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 # --- findings -----------------------------------------------------------------
 
 
@@ -202,6 +231,18 @@ def peak_timing_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.peak_timing(_monthly(spark, tables_dir))
 
 
+def volume_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return survival_curve(_monthly(spark, tables_dir))
+
+
+def market_sensitivity_by_token(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market_sensitivity(_monthly(spark, tables_dir))
+
+
+def crash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast_crashes(_monthly(spark, tables_dir))
+
+
 def token_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = _monthly(spark, tables_dir)
     return findings.token_scorecard(monthly, reports.volatility_index(monthly), reports.crash_recovery(monthly))
@@ -254,6 +295,14 @@ def clean_quote_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_landed_rows(readable_rows(spark, tables_dir))
 
 
+def consolidate_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return consolidated_bars(cleaning.timed_bars(readable_rows(spark, tables_dir)), table(spark, tables_dir, "quote_files"))
+
+
+def resent_file_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resent_files(cleaning.timed_bars(readable_rows(spark, tables_dir)), readable_files(spark, tables_dir))
+
+
 def quarantine_rejected_rows(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the landed rows that cleaning drops, with the reason, to the quarantine table."""
     rejected = cleaning.rejected_rows(cleaning.tag_landed_rows(readable_rows(spark, tables_dir)))

@@ -48,6 +48,16 @@ def repeated_loads(raw: DataFrame) -> DataFrame:
     )
 
 
+def first_loads_of_copies(raw: DataFrame) -> DataFrame:
+    """Bars that several loads wrote alike: the eight data columns and ``first_load``, the time of the earliest."""
+    return (
+        raw.groupBy(*BAR_COLUMNS)
+        .agg(F.min("loaded_at").alias("first_load"), F.max("loaded_at").alias("_last"))
+        .where(F.col("first_load") < F.col("_last"))
+        .drop("_last")
+    )
+
+
 def price_gaps(raw: DataFrame) -> DataFrame:
     """Runs of missing calendar days between a token's consecutive bar dates.
 

@@ -126,7 +126,12 @@ def _to_bars(prepared: DataFrame) -> DataFrame:
 
 
 def clean_landed_rows(rows: DataFrame) -> DataFrame:
-    """Typed raw bars from landed text rows (rules 1 to 5); same-day rows stay.
+    """Typed raw bars from landed text rows (rules 1 to 5); same-day rows stay."""
+    return timed_bars(rows).select(*BAR_COLUMNS)
+
+
+def timed_bars(rows: DataFrame) -> DataFrame:
+    """The bars of :func:`clean_landed_rows` with the file they came from (``path``) and their ``bar_time``.
 
     De-duplication is a grouped aggregation on the rule-3 key with map-side
     partial aggregation, so a large group of copies collapses before the
@@ -139,6 +144,8 @@ def clean_landed_rows(rows: DataFrame) -> DataFrame:
         *[F.min(name).alias(name) for name in (*PRICE_NAMES, "volume")]
     )
     return kept.select(
+        "path",
+        F.col("_time").alias("bar_time"),
         normalize_token_name(token_from_path(F.col("path"))).alias("token_name"),
         F.to_date("_time").alias("date"),
         *PRICE_NAMES,

@@ -42,14 +42,14 @@ def _whole(value: int, precision: int) -> Column:
     return F.lit(str(value)).cast(f"decimal({precision},0)")
 
 
-def _day_close_key() -> Column:
+def day_close_key() -> Column:
     """One decimal that orders bars by day, then close."""
     unscaled = (F.col("close") * _whole(_CLOSE_SCALE, 9)).cast("decimal(21,0)") + _whole(_CLOSE_OFFSET, 21)
     return F.unix_date("date").cast("decimal(8,0)") * _whole(_DAY_SHIFT, 22) + unscaled
 
 
-def _close_of_key(key: Column) -> Column:
-    """The close a ``_day_close_key`` was built from."""
+def close_of_key(key: Column) -> Column:
+    """The close a ``day_close_key`` was built from."""
     unscaled = F.pmod(key, _whole(_DAY_SHIFT, 22)) - _whole(_CLOSE_OFFSET, 21)
     return (unscaled / _whole(_CLOSE_SCALE, 9)).cast(PRICE)
 
@@ -104,8 +104,8 @@ def monthly_summary(daily: DataFrame, token_attributes: tuple[str, ...] = ()) ->
         .agg(
             *_period_measures(),
             F.max("daily_volatility_pct").cast(PCT4).alias("max_volatility_pct"),
-            _close_of_key(F.min(_day_close_key())).alias("_first_close"),
-            _close_of_key(F.max(_day_close_key())).alias("_last_close"),
+            close_of_key(F.min(day_close_key())).alias("_first_close"),
+            close_of_key(F.max(day_close_key())).alias("_last_close"),
         )
         .select(
             "*",

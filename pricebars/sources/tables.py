@@ -6,6 +6,9 @@ Write modes follow the three ways the tables are maintained:
 * ``errorifexists`` - creating a table fails if it already exists;
 * ``overwrite`` - replacing a table rebuilds it whole.
 
+The raw table can also become a versioned one, whose stored rows are changed in one commit
+(:mod:`pricebars.sources.versions`); it is then read and appended to by its versions.
+
 Appends give new rows ids above the stored maximum and one load time for the
 whole load.  Ids are unique but not consecutive: each write task numbers its
 own rows, so no global ordering is needed.
@@ -20,7 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricebars.operators.sequence import reuse_once
 from pricebars.schema import BAR_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
+from pricebars.sources.versions import commit, current_version, read_version, staged_folders
 
 
 def table_path(warehouse: str, name: str) -> str:
@@ -37,7 +42,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """Full scan of a stored table."""
-    return spark.read.parquet(table_path(warehouse, name))
+    path = table_path(warehouse, name)
+    return read_raw(spark, path) if name == RAW_TABLE else spark.read.parquet(path)
+
+
+def read_raw(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table at ``path``, by its last version if it has versions."""
+    version = current_version(spark, path)
+    return read_version(spark, version, RAW_SCHEMA) if version else spark.read.parquet(path)
 
 
 def write_table(df: DataFrame, warehouse: str, name: str, mode: str) -> str:
@@ -74,10 +86,11 @@ def load_time(loaded_at: datetime) -> Column:
 
 
 def numbered_rows(
-    spark: SparkSession, path: str, bars: DataFrame, loaded_at: datetime | None = None
+    raw: DataFrame, bars: DataFrame, loaded_at: datetime | None = None
 ) -> tuple[DataFrame, datetime, int]:
-    """``bars`` as new rows of the raw table at ``path``, their load time and the smallest id they can have."""
-    stored = spark.read.parquet(path).agg(F.max("id").alias("id"), F.max("loaded_at").alias("loaded_at")).first()
+    """``bars`` as new rows of the raw table ``raw``, their load time and the smallest id they can have."""
+    spark = bars.sparkSession
+    stored = raw.agg(F.max("id").alias("id"), F.max("loaded_at").alias("loaded_at")).first()
     first_id = (stored["id"] or 0) + 1
     loaded_at = loaded_at or run_timestamp(spark, stored["loaded_at"])
     rows = bars.select(
@@ -96,10 +109,22 @@ def append_raw(
     """Append ``bars`` (the eight data columns) to the raw table in one commit.
 
     New rows get unique ids above the largest stored id and one ``loaded_at``
-    (by default the run's local time, later than every stored one).  Returns
-    the appended rows, read back.
+    (by default the run's local time, later than every stored one).  Without
+    bars nothing is written.  Returns the appended rows, read back.
     """
     path = create_raw_table(spark, warehouse, name)
-    rows, loaded_at, first_id = numbered_rows(spark, path, bars, loaded_at)
-    rows.write.mode("append").parquet(path)
-    return spark.read.parquet(path).where((F.col("loaded_at") == load_time(loaded_at)) & (F.col("id") >= first_id))
+    rows, loaded_at, first_id = numbered_rows(read_raw(spark, path), bars, loaded_at)
+    add_rows(spark, path, rows)
+    return read_raw(spark, path).where((F.col("loaded_at") == load_time(loaded_at)) & (F.col("id") >= first_id))
+
+
+def add_rows(spark: SparkSession, path: str, rows: DataFrame) -> None:
+    """Append finished raw rows to the raw table at ``path`` in one commit; no rows write no file."""
+    rows = reuse_once(rows)
+    if not rows.take(1):
+        return
+    version = current_version(spark, path)
+    if version:
+        commit(spark, path, version, version.folders + staged_folders(rows, path))
+    else:
+        rows.write.mode("append").parquet(path)

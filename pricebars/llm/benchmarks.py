@@ -29,6 +29,13 @@ def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return hashes[words.first[row] + place], row, place
 
 
+def words_around(words: Words, row: np.ndarray, place: np.ndarray, size: int, window: int) -> tuple[np.ndarray, pa.Array]:
+    """For each shingle, the words of its row that a window around it can hold, and the number of the first one."""
+    start = np.maximum(place - window + size, 0)
+    end = np.minimum(place + window, words.counts[row])
+    return start, pa.array([words.text(f + a, f + b) for f, a, b in zip(words.first[row], start, end, strict=True)], pa.string())
+
+
 def contaminated_words(
     docs: DataFrame, items: DataFrame, window: int = 10,
     doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text",
@@ -47,19 +54,21 @@ def contaminated_words(
     def split_items(batches):
         for batch in batches:
             for words in scan(batch["text"], LETTERS):
-                texts = [words.text(a, b) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
                 for size in range(1, shingle + 1):
                     hashes, row, place = _shingles(words, size)
                     keep = (words.counts[row] == size) | ((words.counts[row] > size) & (size == shingle))
+                    hashes, row, place = hashes[keep], row[keep], place[keep]
+                    start, around = words_around(words, row, place, size, window)
                     yield pa.RecordBatch.from_arrays(
-                        [batch["item_id"].take(pa.array(words.row + row[keep])), pa.array([texts[r] for r in row[keep]], pa.string()),
-                         pa.array(place[keep]), pa.array(np.full(keep.sum(), size)), pa.array(words.counts[row][keep]), pa.array(hashes[keep].view(np.int64))],
-                        names=["item_id", "words", "place", "size", "n_words", "shingle"])
+                        [batch["item_key"].take(pa.array(words.row + row)), around, pa.array(place - start), pa.array(place),
+                         pa.array(np.full(len(row), size)), pa.array(words.counts[row]), pa.array(hashes.view(np.int64))],
+                        names=["item_key", "words", "inside", "place", "size", "n_words", "shingle"])
 
+    keyed = items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"), F.xxhash64(text).alias("item_key"))
     index = (
-        items.select(F.col(item_id).cast("string").alias("item_id"), F.col(text).alias("text"))
-        .mapInArrow(split_items, "item_id string, words string, place long, size long, n_words long, shingle long")
-        .distinct().checkpoint()
+        keyed.select("item_key", "text").distinct()
+        .mapInArrow(split_items, "item_key long, words string, inside long, place long, size long, n_words long, shingle long")
+        .checkpoint()
     )
     sizes = [r["size"] for r in index.select("size").distinct().collect()]
     documents = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), F.col(text).alias("text"))
@@ -75,16 +84,16 @@ def contaminated_words(
 
     common = documents.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("times"))
     length = F.least(F.lit(window), F.col("n_words"))
-    prefixes = (
-        index.join(common, "shingle", "left")
+    rarest = (
+        index.drop("words", "inside").join(common, "shingle", "left")
         .withColumn("start", F.explode(F.sequence(
             F.greatest(F.lit(0), F.col("place") + F.col("size") - length), F.least(F.col("place"), F.col("n_words") - length))))
-        .groupBy("item_id", "words", "start")
+        .groupBy("item_key", "start")
         .agg(F.min(F.struct(F.coalesce("times", F.lit(0)).alias("times"), "shingle", "place", "size")).alias("rarest"))
-        .groupBy("item_id", "words", "rarest.shingle", "rarest.place", "rarest.size")
+        .groupBy("item_key", "rarest.place", "rarest.size")
         .agg(F.min("start").alias("first"), F.max("start").alias("last"))
-        .checkpoint()
     )
+    prefixes = index.join(rarest, ["item_key", "place", "size"]).checkpoint()
     wanted = spark.sparkContext.broadcast(key_filter(prefixes, "shingle"))
 
     def look_up(batches):
@@ -99,36 +108,37 @@ def contaminated_words(
                     hashes, row, place = _shingles(words, size)
                     keep = np.flatnonzero(may_hold(wanted.value, hashes))
                     hashes, row, place = hashes[keep], row[keep], place[keep]
-                    start = np.maximum(place - window + size, 0)
-                    end = np.minimum(place + window, words.counts[row])
-                    around = [words.text(f + a, f + b) for f, a, b in zip(words.first[row], start, end, strict=True)]
+                    start, around = words_around(words, row, place, size, window)
                     at = pa.array(words.row + row)
                     yield pa.RecordBatch.from_arrays(
                         [batch["doc_id"].take(at), batch["text_key"].take(at), pa.nulls(len(at), pa.int64()), pa.array(hashes.view(np.int64)),
-                         pa.array(place), pa.array(place - start), pa.array(around, pa.string())], names=names)
+                         pa.array(place), pa.array(place - start), around], names=names)
 
     id_type = dict(documents.dtypes)["doc_id"]
     found = documents.mapInArrow(
         look_up, f"doc_id {id_type}, text_key long, n_words long, shingle long, place long, before long, around string").checkpoint()
 
     @F.pandas_udf("start long, end long")
-    def run(place: pd.Series, before: pd.Series, around: pd.Series, item: pd.Series, at: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
+    def run(place: pd.Series, before: pd.Series, around: pd.Series, item: pd.Series, inside: pd.Series, most_left: pd.Series, most_right: pd.Series, length: pd.Series) -> pd.DataFrame:
         out = []
-        for p, b, doc_words, item_words, q, low, high in zip(place, before, around, item, at, first, last, strict=True):
+        for p, b, doc_words, item_words, q, low, high, size in zip(place, before, around, item, inside, most_left, most_right, length, strict=True):
             here, there = doc_words.split(" "), item_words.split(" ")
-            size, left, right = min(window, len(there)), 0, 0
-            while left < min(b, q - low) and here[b - left - 1] == there[q - left - 1]:
+            left = right = 0
+            while left < min(b, low) and here[b - left - 1] == there[q - left - 1]:
                 left += 1
-            while right < min(len(here) - b, high + size - q) and here[b + right] == there[q + right]:
+            while right < min(len(here) - b, high) and here[b + right] == there[q + right]:
                 right += 1
             out.append((p - left, p + right) if left + right >= size else (None, None))
         return pd.DataFrame(out, columns=["start", "end"], dtype="Int64")
 
     matches = (
         found.where("shingle is not null")
-        .join(prefixes.withColumnRenamed("place", "at"), "shingle")
-        .withColumn("run", run("place", "before", "around", "words", "at", "first", "last"))
+        .join(prefixes.select(
+            "shingle", "item_key", "words", "inside", (F.col("place") - F.col("first")).alias("most_left"),
+            (F.col("last") + length - F.col("place")).alias("most_right"), length.alias("length")), "shingle")
+        .withColumn("run", run("place", "before", "around", "words", "inside", "most_left", "most_right", "length"))
         .where("run.start is not null")
+        .join(keyed.select("item_key", "item_id").distinct(), "item_key")
         .select("doc_id", "text_key", "item_id", "run.start", "run.end")
     )
     key = ["doc_id", "text_key"]

@@ -7,6 +7,8 @@ row, and its posteriors train the classifier that decides about spans which aren
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,8 @@ PATTERNS = {
     "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,}+",
 }
 BASE = ("email", "ip", "card", "phone")
+#: Spans of a text that are handled at a time.
+BLOCK = 256
 #: Texts without this can't hold the kind.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 #: Beginnings and ends that real values of each kind have.
@@ -34,6 +38,33 @@ LISTED = {
 ANNOUNCED = r"(?i)(mail|contact|phone|tel|call|fax|mobile|card|visa|address|password|passwd|pwd|token|secret|key|ip)\W{0,4}$"
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_blocks(values: Column) -> Column:
+    """An array as an array of arrays of up to BLOCK values; loops that build arrays then copy short ones only."""
+    starts = lambda size: F.filter(F.sequence(F.lit(0), F.floor(size / BLOCK).cast("int")), lambda b: b * BLOCK < size)
+    return let(values, lambda whole: F.transform(starts(F.size(whole)), lambda b: F.slice(whole, b * BLOCK + 1, BLOCK)))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The running total of an array of whole numbers from 0 on, each with its own value in."""
+    none = F.array().cast("array<int>")
+
+    def totals(block: Column) -> Column:
+        return F.aggregate(
+            block, F.struct(F.lit(0).alias("total"), none.alias("all")),
+            lambda so_far, x: let(add(so_far["total"], x), lambda total: F.struct(total.alias("total"), F.concat(so_far["all"], F.array(total)).alias("all"))))
+
+    def joined(blocks: Column) -> Column:
+        before = F.concat(F.array(F.lit(0)), totals(F.transform(blocks, lambda b: b["total"]))["all"])
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda b, total: F.transform(b["all"], lambda x: add(total, x))))
+
+    return let(F.transform(in_blocks(values), totals), joined)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -68,13 +99,8 @@ def _found(text: Column, number: int, kind: str) -> Column:
     steps = F.filter(
         F.zip_with(F.split(text, PATTERNS[kind]), F.regexp_extract_all(text, pattern, F.lit(0)), lambda g, v: F.struct(g.alias("gap"), v.alias("value"))),
         lambda x: x["value"].isNotNull())
-    starts = F.aggregate(
-        steps, F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("starts")),
-        lambda so_far, x: F.struct(
-            (so_far["end"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"),
-            F.concat(so_far["starts"], F.array(so_far["end"] + F.length(x["gap"]))).alias("starts")),
-        lambda so_far: so_far["starts"])
-    spans = F.zip_with(starts, steps, lambda start, x: span(start, x["gap"], x["value"]))
+    ends = running(F.transform(steps, lambda x: F.length(x["gap"]) + F.length(x["value"])), lambda total, length: total + length)
+    spans = F.zip_with(ends, steps, lambda end, x: span(end - F.length(x["value"]), x["gap"], x["value"]))
     there = F.rlike(text, pattern)
     there = F.contains(text, F.lit(NEEDED[kind])) & there if kind in NEEDED else there
     return F.when(there, spans).otherwise(F.array().cast("array<struct<kind:int,start:int,end:int,certain:boolean,votes:string>>"))
@@ -138,10 +164,20 @@ def private_spans(
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first stays."""
+
+    def redacted_block(block: Column) -> Column:
+        # finding a place in a text takes time in proportion to it, so each block gets its own stretch
+        first = block[0]["done"]
+        stretch = F.substring(text, first + 1, F.greatest(F.array_max(F.transform(block, lambda s: s["start"])) - first, F.lit(0)))
+        return let(stretch, lambda own: F.array_join(F.transform(block, lambda s: F.when(s["start"] < s["done"], "").otherwise(
+            F.concat(F.substring(own, s["done"] - first + 1, s["start"] - s["done"]), F.lit("["), s["kind"], F.lit("]")))), ""))
+
+    def pieces(ordered: Column, reached: Column) -> Column:
+        """Each span with the end of all spans before it."""
+        before = F.concat(F.array(F.lit(0)), F.slice(reached, F.lit(1), F.size(reached) - 1))
+        return F.zip_with(before, ordered, lambda done, s: F.struct(done.alias("done"), s["start"].alias("start"), s["kind"].alias("kind")))
+
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.aggregate(
-        ordered, F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts")),
-        lambda so_far, s: F.when(s["start"] < so_far["end"], F.struct(F.greatest(so_far["end"], s["end"]).alias("end"), so_far["parts"].alias("parts"))).otherwise(
-            F.struct(s["end"].alias("end"), F.concat(so_far["parts"], F.array(
-                F.substring(text, so_far["end"] + 1, s["start"] - so_far["end"]), F.concat(F.lit("["), s["kind"], F.lit("]")))).alias("parts"))))
-    return F.when(F.size(spans) == 0, text).otherwise(F.concat(F.array_join(done["parts"], ""), F.substring(text, done["end"] + 1, F.length(text))))
+    whole = let(ordered, lambda spans: let(running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda reached: F.concat(
+        F.array_join(F.transform(in_blocks(pieces(spans, reached)), redacted_block), ""), F.substring(text, F.array_max(reached) + 1, F.length(text)))))
+    return F.when(F.size(spans) == 0, text).otherwise(whole)

@@ -49,3 +49,10 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert [r[:3] for r in contaminated_words(docs, items).collect()] == [(1, 2, 0)]
     assert contaminated_words(docs.limit(0), items).count() == 0
+
+
+def test_a_long_item(spark):
+    words = [f"w{i * 7919 % 30011}" for i in range(100_000)]
+    items = spark.createDataFrame([("long", " ".join(words))], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "x " + " ".join(words[50_000:50_030]) + " y"), (2, " ".join(words[:9]))], "doc_id long, text string")
+    assert {r.doc_id: (r.n_hit, r.item_ids) for r in contaminated_words(docs, items).collect()} == {1: (30, ["long"]), 2: (0, [])}

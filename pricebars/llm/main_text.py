@@ -8,6 +8,8 @@ likely labelling of a whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -31,9 +33,11 @@ NAME = re.compile(r"[a-z]+")
 class Blocks(HTMLParser):
     """The leaf blocks of a page: text, text inside links, and the features of the open elements."""
 
-    def __init__(self):
+    def __init__(self, known: Container[str] | None = None):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.known = known  # other hints than these tell the field nothing; None keeps all
+        self.open: list[tuple[str, frozenset[str]]] = []  # each with the features of all open elements down to it
+        self.standing: Counter[str] = Counter()
         self.blocks: list[tuple[str, int, frozenset[str]]] = []
         self.parts: list[str] = []
         self.linked = self.hidden = self.links = 0
@@ -45,7 +49,7 @@ class Blocks(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.blocks.append((text, self.linked, frozenset().union(*(f for _, f in self.open))))
+                self.blocks.append((text, self.linked, self.open[-1][1] if self.open else frozenset()))
             self.parts, self.linked = [], 0
 
     def end_head(self):
@@ -61,12 +65,15 @@ class Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self.end_block()
-            if tag in ENDS_PARAGRAPH and any(name == "p" for name, _ in self.open):
+            if tag in ENDS_PARAGRAPH and self.standing["p"]:
                 self.leave("p")
         if tag in VOID:
             return
         hints = NAME.findall(" ".join(v.lower() for k, v in attrs if k in ("class", "id", "role") and v)) if tag not in INLINE else []
-        self.open.append((tag, frozenset() if tag in INLINE else frozenset([f"<{tag}>", *hints])))
+        around = self.open[-1][1] if self.open else frozenset()
+        own = set() if tag in INLINE else {hint for hint in (f"<{tag}>", *hints) if self.known is None or hint in self.known}
+        self.open.append((tag, around if own <= around else around | own))
+        self.standing[tag] += 1
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -76,9 +83,10 @@ class Blocks(HTMLParser):
         self.leave(tag)
 
     def leave(self, tag):
-        if any(name == tag for name, _ in self.open):
+        if self.standing[tag]:
             while True:
                 name, _ = self.open.pop()
+                self.standing[name] -= 1
                 self.hidden -= name in HIDDEN
                 self.links -= name == "a"
                 if name == tag:
@@ -92,8 +100,8 @@ class Blocks(HTMLParser):
             self.linked += len(data.strip()) if self.links else 0
 
 
-def read_blocks(html: str) -> list[tuple[str, int, frozenset[str]]]:
-    reader = Blocks()
+def read_blocks(html: str, known: Container[str] | None = None) -> list[tuple[str, int, frozenset[str]]]:
+    reader = Blocks(known)
     reader.feed(html)
     reader.close()
     reader.end_block()
@@ -187,7 +195,7 @@ def train_field(pages: tuple[str, ...] = LABELLED, rounds: int = 400, rate: floa
 
 def main_text(html: str, field: Field) -> str:
     """The blocks of main text of a page, in order, with an empty line between."""
-    blocks = read_blocks(html)
+    blocks = read_blocks(html, field.weights)
     return "\n\n".join(block[0] for block, keep in zip(blocks, field.decode(blocks), strict=True) if keep) if blocks else ""
 
 

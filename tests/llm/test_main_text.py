@@ -1,6 +1,6 @@
 """Main text of pages made up for the test, of layouts that the field wasn't trained on."""
 
-from pricebars.llm.main_text import LABELLED, extract_main_text, read_blocks, train_field
+from pricebars.llm.main_text import LABELLED, extract_main_text, main_text, read_blocks, train_field
 
 FIELD = train_field()
 
@@ -30,3 +30,9 @@ def test_unseen_pages(spark):
     found = {r.html: r.text for r in extract_main_text(rows, FIELD).collect()}
     assert found == pages
     assert extract_main_text(rows.limit(0), FIELD).count() == 0
+
+
+def test_very_deep_pages():
+    deep = "".join(f"<div class='part{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}'><p>Words {i}." for i in range(50_000))
+    page = f"<article><p>First words of it.</p>{deep}"
+    assert main_text(page, FIELD).startswith("First words of it.")

@@ -24,14 +24,18 @@ from pyspark.sql import functions as F
 from pricebars.functions import readable_path
 from pricebars.operators import audits, cleaning, drawdown, findings, reports
 from pricebars.operators.approx import approx_distinct_by_month, approx_quantiles_by_key, approx_risk_quartiles
+from pricebars.operators.backtest import risk_rating_backtest as backtest_ratings
 from pricebars.operators.consolidation import consolidated_bars, resent_files
 from pricebars.operators.daily import daily_prices, with_daily_range
 from pricebars.operators.forecast import crash_forecast as forecast_crashes
 from pricebars.operators.history import monthly_summary_history as monthly_versions
 from pricebars.operators.landing import header_variants, landing_batches, name_collisions, skipped_files
+from pricebars.operators.lifecycle import volume_lifecycle_groups as lifecycle_groups
 from pricebars.operators.market import market_sensitivity, volume_survival_curve as survival_curve
 from pricebars.operators.rollups import incomplete_weeks, monthly_summary, single_currency_monthly, weekly_summary
+from pricebars.operators.same_history import same_history_tokens as tokens_of_one_history
 from pricebars.operators.sequence import checkpoint_dir, reuse_once
+from pricebars.operators.surges import pump_and_dump_episodes as collapsed_surges
 from pricebars.plans.publishing import publish_report, read_report
 from pricebars.plans.warehouse import reports_from_monthly
 from pricebars.schema import DAILY_TABLE, MONTHLY_TABLE, QUARANTINE_TABLE, WEEKLY_TABLE
@@ -243,6 +247,24 @@ def crash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast_crashes(_monthly(spark, tables_dir))
 
 
+def risk_rating_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return backtest_ratings(_monthly(spark, tables_dir))
+
+
+def pump_and_dump_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return collapsed_surges(raw_table(spark, tables_dir))
+
+
+def volume_lifecycle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return lifecycle_groups(raw_table(spark, tables_dir))
+
+
+def same_history_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens with one history among the stored and the landed bars."""
+    columns = ["token_name", "date", "high", "low"]
+    return tokens_of_one_history(raw_table(spark, tables_dir).select(*columns).unionByName(clean_quote_rows(spark, tables_dir).select(*columns)))
+
+
 def token_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     monthly = _monthly(spark, tables_dir)
     return findings.token_scorecard(monthly, reports.volatility_index(monthly), reports.crash_recovery(monthly))

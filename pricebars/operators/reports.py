@@ -182,12 +182,12 @@ def volatility_index(
 
 def rolling_risk_categories(
     monthly: DataFrame,
-    window_months: int = 12,
+    window_months: int | None = 12,
     min_months: int = 3,
     max_volatility: float = 100000,
     single_task_rows: int = SINGLE_TASK_RANK_ROWS,
 ) -> DataFrame:
-    """The volatility index recomputed on rolling windows of ``window_months`` months.
+    """The volatility index recomputed on rolling windows of ``window_months`` months (None: all months so far).
 
     A token is rated at the end of every month it has data for, over its
     months in the ``window_months`` calendar months ending there (eligible
@@ -202,7 +202,8 @@ def rolling_risk_categories(
     distributed positions beyond (see ``ntile_within``).
     """
     month_number = F.year("month_start") * 12 + F.month("month_start")
-    frame = Window.partitionBy("token_name").orderBy("_month").rangeBetween(-(window_months - 1), 0)
+    first = Window.unboundedPreceding if window_months is None else -(window_months - 1)
+    frame = Window.partitionBy("token_name").orderBy("_month").rangeBetween(first, 0)
     volatility = F.col("avg_volatility_pct")
     rated = monthly.select("token_name", "month_start", "avg_volatility_pct", month_number.alias("_month")).select(
         "token_name",

@@ -72,3 +72,4 @@ DAILY_TABLE = "daily_token_prices"
 WEEKLY_TABLE = "weekly_token_summary"
 MONTHLY_TABLE = "monthly_token_summary"
 QUARANTINE_TABLE = "rejected_price_rows"
+HELD_TABLE = "held_price_rows"

@@ -1,4 +1,4 @@
-"""Connected components and fixed-size key filters shared by the duplicate and list operations."""
+"""Fixed-size key filters and block pairs shared by the duplicate and list operations."""
 
 from __future__ import annotations
 
@@ -10,39 +10,6 @@ from pyspark.sql import functions as F
 FILTER_BITS = 1 << 26
 
 
-def components(links: DataFrame) -> DataFrame:
-    """(id, component) of every id in `links` (a, b); component is the smallest id reachable.
-
-    Alternates two contractions until nothing changes: each id hands its larger neighbours, then
-    its smaller ones, to the smallest id it knows.  Every step is a hash aggregation and a join on
-    ids, and the number of steps grows with the logarithm of the longest chain.  Null ids and
-    self-links are ignored.  Steps are checkpointed, so a lost executor repeats one step only.
-    """
-    pairs = (
-        links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        .where(F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("u") != F.col("v")))
-        .distinct()
-        .checkpoint()
-    )
-    state = _state(pairs)
-    while state[0]:
-        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("m", "u"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        handed = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        pairs = handed.unionByName(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
-        before, state = state, _state(pairs)
-        if state == before:
-            break
-    roots = pairs.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
-    return pairs.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(roots)
-
-
-def _state(pairs: DataFrame) -> tuple:
-    return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
-
-
 def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndarray:
     """Bitmap of the 64-bit hashes in `column`: `bits` long, whatever the number of keys.
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebars.llm.graph import block_pairs, components, key_filter, may_hold
+from pricebars.llm.graph import block_pairs, key_filter, may_hold
 from pricebars.llm.words import NON_SPACE, STEP, mix, scan, shingle_hashes
 
 #: Cells of the table that counts tokens, and of one piece of it; the table takes 16 MB for any input.

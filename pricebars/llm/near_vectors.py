@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.llm.graph import block_pairs, components
+from pricebars.llm.graph import block_pairs
 
 #: Members of a filter that one part of it holds, on average.
 PART_MEMBERS = 1_000

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pricebars.llm.words import BASE, LETTERS, Words, mix, scan
 
 DISCOUNT = 0.75
+#: Nodes weighed at once.
+PIECE = 1 << 16
 #: Code points of scripts written without spaces between words, with their punctuation.
 UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F), (0x3000, 0x30FF),
             (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xA980, 0xA9DF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF))
@@ -116,7 +118,7 @@ class Spellings:
 
     def __post_init__(self):
         #: The node of each number that Beginnings gives.
-        self.order = np.append(0, np.argsort(self.hashes[1:]) + 1)
+        self.order = np.append(0, np.argsort(self.hashes[1:]) + 1).astype(np.int32)
 
 
 def spell(words: pa.Array, whole: np.ndarray, counts: np.ndarray) -> Spellings:
@@ -124,7 +126,8 @@ def spell(words: pa.Array, whole: np.ndarray, counts: np.ndarray) -> Spellings:
     words = words.cast(pa.large_string())
     offsets = np.frombuffer(words.buffers()[1], dtype=np.int64)[words.offset : words.offset + len(words) + 1] if len(words) else np.zeros(1, np.int64)
     data = np.frombuffer(words.buffers()[2] or b"", dtype=np.uint8) if len(words) else np.zeros(0, np.uint8)
-    hashes, parents, sums, levels = [np.zeros(1, np.uint64)], [np.zeros(1, np.int64)], [counts.sum(axis=1, keepdims=True)], [0, 1]
+    # counts of documents in a sample are small whole numbers, which 32 bits hold exactly
+    hashes, parents, sums, levels = [np.zeros(1, np.uint64)], [np.zeros(1, np.int32)], [counts.sum(axis=1, keepdims=True)], [0, 1]
     left, above, spelt = np.arange(len(words)), np.zeros(len(words), np.int64), np.zeros(len(words), np.uint64)
     alone = np.zeros(len(words), dtype=bool)
     depth, power = 0, 1
@@ -134,8 +137,8 @@ def spell(words: pa.Array, whole: np.ndarray, counts: np.ndarray) -> Spellings:
         spelt = np.where(done, spelt, spelt + LETTERS[byte] * np.uint64(power))
         found, at, node, times = np.unique(np.where(done, whole[left], mix(spelt)), return_index=True, return_inverse=True, return_counts=True)
         hashes.append(found)
-        parents.append(above[at])
-        sums.append(np.stack([np.bincount(node, weights=c[left], minlength=len(found)) for c in counts]))
+        parents.append(above[at].astype(np.int32))
+        sums.append(np.stack([np.bincount(node, weights=c[left], minlength=len(found)).astype(np.float32) for c in counts]))
         # where one word is left, the rest of it is one step
         above, alone, more = levels[-1] + node, times[node] == 1, ~done
         levels.append(levels[-1] + len(found))
@@ -229,8 +232,10 @@ def fit_toxicity(
     shared = docs.select(F.col(text).alias("text")).mapInArrow(different_words, "node long, word long").distinct().groupBy("node").agg(F.count("*").alias("words")).toArrow()
     words = np.zeros(len(spellings.hashes))
     words[spellings.order[shared["node"].to_numpy()]] = shared["words"].to_numpy()
+    del shared
     tree.destroy()
-    model = ToxicityModel(beginnings, _spelling_ratios(spellings, words)[spellings.order].astype(np.float32))
+    model = ToxicityModel(beginnings, _spelling_ratios(spellings, words).astype(np.float32)[spellings.order])
+    del spellings, words
     model_of = spark.sparkContext.broadcast(model)
 
     def weigh(batches):
@@ -247,13 +252,15 @@ def _spelling_ratios(tree: Spellings, words: np.ndarray) -> np.ndarray:
     words, parent, levels = words.copy(), tree.parent, list(zip(tree.levels[:-1], tree.levels[1:], strict=True))[1:]
     for start, end in reversed(levels):
         np.add.at(words, parent[start:end], words[start:end])
-    shared = np.maximum(words, 1) / np.maximum(words[parent], 1)
-    ratios, leaving = np.zeros(len(words)), np.zeros(len(words))
-    for sign, n in zip((1, -1), tree.counts, strict=True):
-        spared = np.bincount(parent[1:], weights=np.minimum(n[1:], DISCOUNT), minlength=len(n))
-        seen = n[parent]
-        ratios += sign * np.log(np.where(seen > 0, (np.maximum(n - DISCOUNT, 0) + spared[parent] * shared) / np.maximum(seen, 1), shared))
-        leaving += sign * np.log(np.where((n > 0) & (spared > 0), spared / np.maximum(n, 1), 1))
+    ratios, leaving = np.zeros(len(words)), np.zeros(len(words), dtype=np.float32)
+    for sign, counts in zip((1, -1), tree.counts, strict=True):
+        spared = np.bincount(parent[1:], weights=np.minimum(counts[1:], DISCOUNT), minlength=len(counts))
+        for start in range(0, len(words), PIECE):  # in pieces, so that nothing else is as long as the tree
+            piece = slice(start, start + PIECE)
+            n, above = counts[piece].astype(float), parent[piece]
+            seen, shared = counts[above].astype(float), np.maximum(words[piece], 1) / np.maximum(words[above], 1)
+            ratios[piece] += sign * np.log(np.where(seen > 0, (np.maximum(n - DISCOUNT, 0) + spared[above] * shared) / np.maximum(seen, 1), shared))
+            leaving[piece] += sign * np.log(np.where((n > 0) & (spared[piece] > 0), spared[piece] / np.maximum(n, 1), 1))
     ratios[0] = 0
     for start, end in levels:
         ratios[start:end] += ratios[parent[start:end]]

@@ -1,12 +1,12 @@
 """Main text of pages made up for the test, of layouts that the field wasn't trained on."""
 
-from pricebars.llm.main_text import LABELLED, extract_main_text, main_text, read_blocks, train_field
+from pricebars.llm.main_text import extract_main_text, main_text, read_blocks, train_field, training_pages
 
 FIELD = train_field()
 
 
 def test_labelled_pages_are_learnt():
-    for page in LABELLED:
+    for page in training_pages():
         blocks = read_blocks(page)
         assert FIELD.decode([(t, n, a - {"<keep>"}) for t, n, a in blocks]) == ["<keep>" in a for _, _, a in blocks]
 
@@ -32,6 +32,19 @@ def test_unseen_pages(spark):
     assert extract_main_text(rows.limit(0), FIELD).count() == 0
 
 
+def test_plain_pages():
+    """Articles that no element marks as such, in layouts that the field wasn't trained on."""
+    mill = "It stood by the river for two hundred years."
+    pages = {
+        f"<html><body><div><a href=/>Home</a> <a href=/x>Shop</a></div><div><h1>The old mill</h1><p>{mill}</p><p>Now it is gone.</p></div><div>© 2021 Mill news</div></body></html>": f"The old mill\n\n{mill}\n\nNow it is gone.",
+        f"<html><body>{mill}</body></html>": mill,
+        f"<body>{mill}<p>Nobody knows <button>Play</button>why it <svg><path d=''></path></svg>burnt <script>x()</script>last night.<hr><a>Back</a></body>": f"{mill}\n\nNobody knows why it burnt last night.",
+        f"<table><tr><td><a>Home</a><br><a>News</a></td><td><h2>Old mill</h2><p>{mill}</p></td></tr></table>": f"Old mill\n\n{mill}",
+        f"<div class=wrapper><div class=masthead>Mill news</div><div class=story><p>{mill}</p><p>No more</p></div><div class=sidebar><p>Stories that others read.</p></div></div>": f"{mill}\n\nNo more",
+    }
+    assert {page: main_text(page, FIELD) for page in pages} == pages
+
+
 def test_very_deep_pages():
     deep = "".join(f"<div class='part{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}'><p>Words {i}." for i in range(50_000))
     page = f"<article><p>First words of it.</p>{deep}"

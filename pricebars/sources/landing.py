@@ -10,8 +10,8 @@ How it is read:
 
 * The folder is listed once on the driver (file names only).
 * Files are read in one CSV scan with positional string columns; each file's
-  header is its first line, found as the first row of the file's first split,
-  and the data rows are matched to header names by position.  Spark binds a
+  header is its first line, and the data rows are matched to header names by
+  position.  A quoted field may hold line breaks, so a file is read by one task.  Spark binds a
   multi-file CSV read by position, so this keeps differently ordered headers
   apart without a scan per layout.
 * Spark's file sources skip names starting with ``_`` or ``.``.  Such files
@@ -114,7 +114,7 @@ def _scan_visible(spark: SparkSession, paths: list[str]) -> DataFrame:
     schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(width, 1))])
     scanned = (
         spark.read.schema(schema)
-        .options(header=False, mode="PERMISSIVE", multiLine=False)
+        .options(header=False, mode="PERMISSIVE", multiLine=True)
         .csv([_literal(p) for p in paths])
         .select(
             _decoded_path(F.col("_metadata.file_path")).alias("path"),

@@ -82,3 +82,14 @@ def test_reads_names_with_brackets_and_any_number_of_columns(spark, scratch):
     rows = read_landing_folder(spark, landing).collect()
     assert Counter(r.path.rsplit("/", 1)[-1] for r in rows) == dict.fromkeys([*names, "Wide.csv"], 1)
     assert [(r.close, r.date) for r in rows if r.path.endswith("Wide.csv")] == [("7", "2021-01-02")]
+
+
+def test_quoted_fields_may_hold_line_breaks(spark, scratch):
+    landing = os.path.join(scratch, "prices")
+    # Made-up price files for the test; both readers must agree.
+    text = 'Note,"Open",High,Low,Close,Date\r\n"a\nb, ""c""",1,2,1,2,2021-01-01\r\n\r\nplain,3,4,3,4,2021-01-02\r\n'
+    for name in ("Seen.csv", "_hidden.csv"):
+        _write(landing, name, text)
+    rows = read_landing_folder(spark, landing).collect()
+    assert Counter((r.path.rsplit("/", 1)[-1], r.date, r.open, r.close) for r in rows) == Counter(
+        (name, *bar) for name in ("Seen.csv", "_hidden.csv") for bar in (("2021-01-01", "1", "2"), ("2021-01-02", "3", "4")))

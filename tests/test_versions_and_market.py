@@ -5,6 +5,7 @@ import os
 import re
 from collections import Counter, defaultdict
 from datetime import date, datetime
+from decimal import Decimal
 from statistics import median
 
 import numpy as np
@@ -162,3 +163,15 @@ def test_published_reports(spark, tables, scratch):
             assert header == df.columns
             written += own
         assert [line[0] for line in written] == [r.token_name for r in rows]
+
+
+def test_sensitivity_of_tokens_whose_price_stands_still(spark):
+    returns = {"still": [0, 0, 0], "up": [1, 2, 6], "down": [-1, 1, 0], "short": [4]}
+    rows = [(token, date(2020, m + 1, 1), Decimal(r)) for token, own in returns.items() for m, r in enumerate(own)]
+    monthly = spark.createDataFrame(rows, "token_name string, month_start date, month_price_change_pct decimal(27,4)")
+    found = {r.token_name: r for r in market_sensitivity(monthly).collect()}
+    assert set(found) == {"still", "up", "down"}
+    assert (found["still"].months, found["still"].sensitivity, found["still"].correlation) == (3, 0, None)
+    market = [0.5, 1, 0]
+    for token in ("up", "down"):
+        assert found[token].correlation == pytest.approx(np.corrcoef(returns[token], market)[0, 1])

@@ -3,8 +3,9 @@
 Two sets that are similar enough share a token among the first ones of any common order, so only
 those prefixes are indexed.  Rare tokens come first and are indexed one by one.  A text that runs
 out of rare tokens extends its prefix into the frequent ones and indexes pairs of them, which
-unrelated texts with a common passage seldom share.  Texts that meet under some entry form
-clusters of candidates; each cluster is then checked exactly on the whole sets.
+unrelated texts with a common passage seldom share.  Texts that meet under some entry are first
+compared by small sketches, which rule out most chance meetings and never a similar pair.  What
+remains forms clusters of candidates; each cluster is then checked exactly on the whole sets.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ CELL_BITS = 21
 PIECE = 1 << 16
 #: Sets of fewer tokens than this index every token of their prefix alone.
 SMALL_SET = 16
-#: An entry of more sets joins them all; under smaller ones only pairs that can be similar join.
+#: The sets under an entry of more are compared as one crowd; smaller entries give single pairs.
 FEW = 64
+#: Members of a crowd that one part of it holds, on average; a sketch takes about a byte for ten tokens.
+CROWD_MEMBERS = 8_000
 #: Members of a candidate cluster that one part of it holds, on average.
 PART_MEMBERS = 2_000
 
@@ -109,6 +112,59 @@ def candidate_links(entry: np.ndarray, key: np.ndarray, size: np.ndarray, place:
     return np.unique(np.concatenate(links, axis=1), axis=1) if links else np.zeros((2, 0), dtype=np.int64)
 
 
+def sketch(tokens: np.ndarray) -> bytes:
+    """For each of some cells, whether an odd number of tokens falls there; the cells are a power of two, about 0.7 to 1.4 for each token."""
+    size = 1 << max(6, int(np.ceil(np.log2(0.7 * len(tokens)))))
+    odd = np.bincount((mix(tokens) & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def folded(sketches: np.ndarray, width: int) -> np.ndarray:
+    """Sketches of the same sets with `width` bytes: cells that fall together are added up."""
+    return np.bitwise_xor.reduce(sketches.reshape(len(sketches), -1, width), axis=1)
+
+
+def can_be_similar(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these sketches (rows of equal width) can have `percent` % Jaccard similarity.
+
+    Each cell that differs stands for a token that only one of both has.
+    """
+    differ = np.maximum(np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64), np.abs(size_a - size_b))
+    return (100 + percent) * differ <= (100 - percent) * (size_a + size_b)
+
+
+def sketch_forest(ids: np.ndarray, sizes: np.ndarray, sketches: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the pairs that can be similar: each set reached is compared with those not yet reached."""
+    widths = np.array([len(s) for s in sketches])
+    order = np.lexsort((sizes, widths))
+    ids, sizes, widths = ids[order], sizes[order], widths[order]
+    # one table for each width; the sketches of similar sets are at most one doubling apart
+    tables, starts = {}, {}
+    for width in np.unique(widths).tolist():
+        at = np.flatnonzero(widths == width)
+        tables[width] = np.frombuffer(b"".join(sketches[i] for i in order[at]), dtype=np.uint8).reshape(-1, width)
+        starts[width] = int(at[0])
+    left = {width: np.arange(len(table)) for width, table in tables.items()}
+    links = []
+    for width, table in tables.items():
+        while len(left[width]):
+            waiting = [(width, int(left[width][0]))]
+            left[width] = left[width][1:]
+            while waiting:
+                own, row = waiting.pop()
+                for other in (own // 2, own, own * 2):
+                    if other not in left or not len(left[other]):
+                        continue
+                    rest, common = left[other], min(own, other)
+                    near = can_be_similar(
+                        folded(tables[own][row : row + 1], common), folded(tables[other][rest], common),
+                        sizes[starts[own] + row], sizes[starts[other] + rest], percent)
+                    links.extend((int(ids[starts[own] + row]), int(i)) for i in ids[starts[other] + rest[near]])
+                    waiting.extend((other, int(r)) for r in rest[near])
+                    left[other] = rest[~near]
+    return links
+
+
 def near_text_groups(
     docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -173,24 +229,29 @@ def near_text_classes(
     def pair(batches):
         rest = [np.zeros(0, dtype=np.int64)] * 4
         for batch in batches:
-            hub, many = batch["hub"].to_numpy(), batch["members"].to_numpy() > FEW
+            many = batch["members"].to_numpy() > FEW
             columns = [batch[c].to_numpy() for c in names]
-            yield pa.RecordBatch.from_arrays([pa.array(hub[many]), pa.array(columns[1][many])], names=["a", "b"])
+            yield met(batch["crowd"].to_numpy()[many], columns[1][many], True)
             columns = [np.concatenate([r, c[~many]]) for r, c in zip(rest, columns, strict=True)]
             whole = np.searchsorted(columns[0], columns[0][-1]) if len(columns[0]) else 0
             rest = [c[whole:] for c in columns]  # the last entry may go on
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, candidate_links(*(c[:whole] for c in columns), percent))), names=["a", "b"])
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, candidate_links(*rest, percent))), names=["a", "b"])
+            yield met(*candidate_links(*(c[:whole] for c in columns), percent), False)
+        yield met(*candidate_links(*rest, percent), False)
+
+    def met(a, b, crowded):
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), crowded))], names=["a", "b", "crowded"])
 
     names = ["entry", "set_key", "size", "place"]
     same = Window.partitionBy("entry")
     entries = (
         rows.select("text").mapInArrow(index, "entry long, set_key long, size long, place long")
         .repartition("entry").groupBy("entry", "set_key").agg(F.min("size").alias("size"), F.min("place").alias("place"))
-        .select("*", F.count("*").over(same).alias("members"), F.min("set_key").over(same).alias("hub"))
+        .select("*", F.count("*").over(same).alias("members"), F.min("set_key").over(same).alias("least"), F.bit_xor("set_key").over(same).alias("all"))
         .where("members > 1")
+        .withColumn("crowd", F.xxhash64("members", "least", "all"))  # entries of the same sets are one crowd
     )
-    candidates = components(entries.mapInArrow(pair, "a long, b long")).checkpoint()
+    meetings = entries.mapInArrow(pair, "a long, b long, crowded boolean").distinct().checkpoint()
+    candidates = components(_sketched(rows.select("text"), meetings, shingle, percent)).checkpoint()
     in_cluster = spark.sparkContext.broadcast(key_filter(candidates, "id"))
 
     def gather(batches):
@@ -212,22 +273,63 @@ def near_text_classes(
     return keyed.drop("tokens").join(links, "id", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component", "id").alias("class"))
 
 
-def _verified(clustered: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that join the same sets as all pairs of similar sets inside each cluster.
+def _sketched(texts: DataFrame, meetings: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (a, b) that join the same sets as all pairs of `meetings` whose sketches allow that they are similar.
 
-    A cluster of very many members is dealt into parts, and every two parts meet in one block.
+    A meeting is a pair of sets, or tells that set b is one of crowd a.
     """
+    pairs, crowds = meetings.where("not crowded").select("a", "b"), meetings.where("crowded").select(F.col("a").alias("crowd"), F.col("b").alias("id"))
+    met = texts.sparkSession.sparkContext.broadcast(key_filter(pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(crowds.select("id")), "id"))
+
+    def draw(batches):
+        for batch in batches:
+            found = {}
+            for tokens in shingle_sets(batch["text"], shingle):
+                if len(tokens) and may_hold(met.value, np.array([key := set_key(tokens)]))[0]:
+                    found[key] = (len(tokens), sketch(tokens))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array([n for n, _ in found.values()], pa.int64()), pa.array([s for _, s in found.values()], pa.binary())],
+                names=["id", "size", "sketch"])
+
+    def compare(batches):
+        for batch in batches:
+            a, b, size_a, size_b = (batch[c].to_numpy() for c in ("a", "b", "size_a", "size_b"))
+            drawn = [batch[c].to_pylist() for c in ("sketch_a", "sketch_b")]
+            widths = np.array([[len(s) for s in side] for side in drawn]).reshape(2, -1)
+            near = np.zeros(len(a), dtype=bool)
+            for wide in np.unique(widths, axis=1).T.tolist():
+                at = np.flatnonzero((widths[0] == wide[0]) & (widths[1] == wide[1]))
+                both = [
+                    folded(np.frombuffer(b"".join(side[i] for i in at), dtype=np.uint8).reshape(-1, width), min(wide))
+                    for side, width in zip(drawn, wide, strict=True)]
+                near[at] = can_be_similar(*both, size_a[at], size_b[at], percent)
+            yield pa.RecordBatch.from_arrays([pa.array(a[near]), pa.array(b[near])], names=["a", "b"])
+
+    def link(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(sketch_forest(block["id"].to_numpy(), block["size"].to_numpy(), block["sketch"].tolist(), percent), columns=["a", "b"], dtype="int64")
+
+    drawn = texts.mapInArrow(draw, "id long, size long, sketch binary").groupBy("id").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")).checkpoint()
+    side = lambda name: drawn.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+    near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
+    sizes = crowds.groupBy("crowd").agg(F.count("*").alias("members"))
+    blocks = _in_blocks(crowds.join(drawn, "id"), sizes, "crowd", CROWD_MEMBERS)
+    return near.unionByName(blocks.groupBy("crowd", "block").applyInPandas(link, "a long, b long"))
+
+
+def _in_blocks(rows: DataFrame, sizes: DataFrame, group: str, part_members: int) -> DataFrame:
+    """`rows` with the `block` to compare them in: a group of very many members is dealt into parts, and every two parts meet in one block."""
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    blocks = (
-        clustered.join(sizes.withColumn("parts", F.ceil(F.col("members") / PART_MEMBERS).cast("int")), "component")
-        .withColumn("block", F.explode(block_pairs(part, F.col("parts"))))
-        .select("component", "block", "id", "tokens")
-    )
+    dealt = rows.join(sizes.withColumn("parts", F.ceil(F.col("members") / part_members).cast("int")), group)
+    return dealt.withColumn("block", F.explode(block_pairs(part, F.col("parts")))).drop("parts", "members")
+
+
+def _verified(clustered: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the same sets as all pairs of similar sets inside each cluster."""
 
     def link(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(similar_forest(block["id"].to_numpy(), block["tokens"].tolist(), percent), columns=["a", "b"], dtype="int64")
 
-    return blocks.groupBy("component", "block").applyInPandas(link, "a long, b long")
+    return _in_blocks(clustered, sizes, "component", PART_MEMBERS).groupBy("component", "block").applyInPandas(link, "a long, b long")
 
 
 def similar_forest(ids: np.ndarray, sets: list[bytes], percent: int) -> list[tuple[int, int]]:

@@ -5,7 +5,8 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from pricebars.llm.near_text import near_text_groups, prefix_entries, shingle_sets
+from pricebars.llm import near_text
+from pricebars.llm.near_text import near_text_groups, prefix_entries, shingle_sets, sketch, sketch_forest
 
 
 def shingles(text):
@@ -76,3 +77,28 @@ def test_odd_rows(spark):
 def test_words_split_at_row_edges():
     sets = list(shingle_sets(pa.array(["a", "b c", None, "", "d"]), 5))
     assert [len(s) for s in sets] == [1, 1, 0, 0, 1]
+
+
+def test_sketches_never_part_similar_sets():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        base = np.unique(rng.integers(0, 2**63, int(rng.integers(1, 600)), dtype=np.uint64))
+        sets = [np.unique(np.concatenate([rng.permutation(base)[int(rng.integers(0, len(base) // 4 + 1)) :], rng.integers(0, 2**63, int(rng.integers(0, len(base) // 8 + 2)), dtype=np.uint64)]))
+                for _ in range(2)]
+        common, union = len(np.intersect1d(*sets)), len(np.union1d(*sets))
+        links = sketch_forest(np.arange(2), np.array([len(x) for x in sets]), [sketch(x) for x in sets], 75)
+        assert 100 * common < 75 * union or len(links) == 1
+
+
+def test_texts_with_a_common_phrase_are_no_candidates(spark, monkeypatch):
+    """Chance meetings must not chain unrelated texts into one cluster, which is compared pair by pair."""
+    rng = random.Random(8)
+    phrases = [" ".join(f"p{i}x{j}" for j in range(8)) for i in range(40)]
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(80)), *rng.sample(phrases, 2)]) for _ in range(1500)]
+    rows = list(enumerate([*texts, texts[0] + " end", texts[7] + " end"]))
+    clusters = []
+    verified = near_text._verified
+    monkeypatch.setattr(near_text, "_verified", lambda sets, sizes, percent: clusters.extend(r.members for r in sizes.collect()) or verified(sets, sizes, percent))
+    found = near_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id != component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(1500, 0), (1501, 7)]
+    assert sorted(clusters) == [2, 2]

@@ -90,15 +90,15 @@ def test_sketches_never_part_similar_sets():
         assert 100 * common < 75 * union or len(links) == 1
 
 
-def test_texts_with_a_common_phrase_are_no_candidates(spark, monkeypatch):
+def test_texts_with_a_common_passage_are_no_candidates(spark, monkeypatch):
     """Chance meetings must not chain unrelated texts into one cluster, which is compared pair by pair."""
     rng = random.Random(8)
-    phrases = [" ".join(f"p{i}x{j}" for j in range(8)) for i in range(40)]
-    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(80)), *rng.sample(phrases, 2)]) for _ in range(1500)]
+    passages = [" ".join(f"p{i}x{j}" for j in range(30)) for i in range(333)]
+    texts = [" ".join(rng.sample(passages, 5)) for _ in range(400)]
     rows = list(enumerate([*texts, texts[0] + " end", texts[7] + " end"]))
     clusters = []
     verified = near_text._verified
     monkeypatch.setattr(near_text, "_verified", lambda sets, sizes, percent: clusters.extend(r.members for r in sizes.collect()) or verified(sets, sizes, percent))
     found = near_text_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id != component_id").collect()
-    assert sorted((r.doc_id, r.component_id) for r in found) == [(1500, 0), (1501, 7)]
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(400, 0), (401, 7)]
     assert sorted(clusters) == [2, 2]

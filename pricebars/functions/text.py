@@ -56,7 +56,7 @@ def normalize_token_name(name: Column) -> Column:
 
 def file_base_name(path: Column) -> Column:
     """The last path component."""
-    return F.regexp_extract(path, r"([^/]*)$", 1)
+    return F.substring_index(path, "/", -1)
 
 
 def token_from_path(path: Column) -> Column:

@@ -9,13 +9,11 @@ the input of :func:`pricebars.operators.cleaning.clean_landed_rows`.
 How it is read:
 
 * The folder is listed once on the driver (file names only).
-* Files are read in one CSV scan with positional string columns; each file's
-  header is its first line, and the data rows are matched to header names by
-  position.  A quoted field may hold line breaks, so a file is read by one task.  Spark binds a
-  multi-file CSV read by position, so this keeps differently ordered headers
-  apart without a scan per layout.
-* Spark's file sources skip names starting with ``_`` or ``.``.  Such files
-  are read by a small Arrow-batched task reader instead, one file per task.
+* Tasks get files by name and stream them, each file once: its first line gives the place of each
+  price column, the others become rows in batches.  So differently ordered headers need no scan of
+  their own, names that Spark's file sources skip (a leading ``_`` or ``.``) are read like all
+  others, and a very large file takes no more memory than a small one.
+* A quoted field may hold line breaks, so a file is read by one task.
 """
 
 from __future__ import annotations
@@ -24,35 +22,29 @@ import csv
 import io
 import itertools
 import os
-import re
 import sys
 import urllib.parse
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.functions import LANDED_FIELDS, strip_ws
+from pricebars.functions import LANDED_FIELDS
+from pricebars.functions.text import WHITE_SPACE
 
 # Task code is shipped by value, so workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Lines of a file that one batch of the task reader holds.
+# Lines of a file that one batch of its rows holds.
 LINES_AT_ONCE = 20_000
+# Files that one task reads, at most, when there are very many.
+FILES_PER_TASK = 500
 
-_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("_line", T.LongType()),
-        T.StructField("_fields", T.ArrayType(T.StringType())),
-    ]
-)
+_ROWS = pa.schema([(name, pa.string()) for name in ("path", *LANDED_FIELDS)])
 
 
 @dataclass(frozen=True)
@@ -82,50 +74,6 @@ def list_price_files(folder: str) -> list[LandedFile]:
     return sorted(files, key=lambda f: f.path)
 
 
-def _hidden(path: str) -> bool:
-    name = path.rsplit("/", 1)[-1]
-    return name.startswith("_") or name.startswith(".")
-
-
-def _decoded_path(column: Column) -> Column:
-    """``_metadata.file_path`` is URL-encoded; '+' must survive the decoding."""
-    return F.url_decode(F.replace(column, F.lit("+"), F.lit("%2B")))
-
-
-def _literal(path: str) -> str:
-    """The path with the characters escaped that Spark would read as a pattern."""
-    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
-
-
-def _widest_header(spark: SparkSession, paths: list[str]) -> int:
-    """The largest number of columns in any file's header."""
-
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"columns": [len(next(_csv_lines(path), [])) for path in batch["path"]]})
-
-    tasks = min(len(paths), 4 * spark.sparkContext.defaultParallelism)
-    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(tasks)
-    return files.mapInPandas(measure, "columns long").agg(F.max("columns")).first()[0] or 1
-
-
-def _scan_visible(spark: SparkSession, paths: list[str]) -> DataFrame:
-    width = _widest_header(spark, paths)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(max(width, 1))])
-    scanned = (
-        spark.read.schema(schema)
-        .options(header=False, mode="PERMISSIVE", multiLine=True)
-        .csv([_literal(p) for p in paths])
-        .select(
-            _decoded_path(F.col("_metadata.file_path")).alias("path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-            F.array(*[F.col(f"_c{i}") for i in range(len(schema))]).alias("_fields"),
-        )
-    )
-    return scanned
-
-
 def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
     """File system and inner path of a file URI whose name may hold spaces."""
     if path.startswith("file:"):
@@ -135,68 +83,37 @@ def _file_system(path: str) -> tuple[pafs.FileSystem, str]:
 
 def _csv_lines(path: str) -> Iterator[list[str]]:
     """The fields of each line of a file that isn't blank, read as a stream."""
+    csv.field_size_limit(2**31 - 1)
     fs, inner = _file_system(path)
-    with fs.open_input_stream(inner) as stream, io.TextIOWrapper(stream, encoding="utf-8", newline="") as text:
+    with fs.open_input_stream(inner) as stream, io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="") as text:
         yield from filter(None, csv.reader(text))
 
 
-def _read_hidden(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Read the files named by ``path``; one output row per non-blank line."""
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The data lines of the files named by ``path``, each price column picked by its place in the file's header."""
     for batch in batches:
-        for path in batch["path"]:
-            numbered = enumerate(_csv_lines(path))
-            while lines := list(itertools.islice(numbered, LINES_AT_ONCE)):
-                yield pd.DataFrame({"path": path, "_line": [i for i, _ in lines], "_fields": [fields for _, fields in lines]})
-
-
-def _named_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Data lines with each price-file column picked by its header position."""
-    names = F.transform(F.col("_header"), lambda name: strip_ws(F.lower(name)))
-    joined = lines.join(headers, "path").where(F.col("_line") != F.col("_header_line"))
-    picked = []
-    for name in LANDED_FIELDS:
-        position = F.array_position(names, F.lit(name))
-        picked.append(
-            F.when(position > 0, F.try_element_at(F.col("_fields"), position.cast("int"))).alias(name)
-        )
-    return joined.select("path", *picked)
+        for path in batch["path"].to_pylist():
+            lines = _csv_lines(path)
+            names = [name.lower().strip(WHITE_SPACE) for name in next(lines, [])]
+            places = [names.index(field) if field in names else None for field in LANDED_FIELDS]
+            while rows := list(itertools.islice(lines, LINES_AT_ONCE)):
+                fields = [
+                    pa.nulls(len(rows), pa.string()) if at is None else pa.array([row[at] or None if at < len(row) else None for row in rows], pa.string())
+                    for at in places]
+                yield pa.RecordBatch.from_arrays([pa.array([path] * len(rows)), *fields], schema=_ROWS)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per data line of the folder's price files: ``path`` and the text
     fields date, open, high, low, close, volume, currency and marketcap.
 
-    Header-only files give no rows; a field a file has no column for is NULL.
+    Header-only files give no rows; an empty field, or one a file has no column for, is NULL.
     """
     return read_price_files(spark, [f.path for f in list_price_files(folder)])
 
 
 def read_price_files(spark: SparkSession, files: list[str]) -> DataFrame:
     """The data lines of the given price files (URIs), as :func:`read_landing_folder`."""
-    visible = [p for p in files if not _hidden(p)]
-    hidden = [p for p in files if _hidden(p)]
-    parts = []
-    if visible:
-        scanned = _scan_visible(spark, visible)
-        headers = (
-            scanned.where(F.col("_block") == 0)
-            .groupBy("path")
-            .agg(F.min("_line").alias("_header_line"), F.min_by("_fields", "_line").alias("_header"))
-        )
-        parts.append(_named_fields(scanned.drop("_block"), headers))
-    if hidden:
-        read = (
-            spark.createDataFrame([(p,) for p in hidden], "path string")
-            .repartition(len(hidden))
-            .mapInPandas(_read_hidden, _LINES_SCHEMA)
-        )
-        headers = read.where(F.col("_line") == 0).select(
-            "path", F.col("_line").alias("_header_line"), F.col("_fields").alias("_header")
-        )
-        parts.append(_named_fields(read, headers))
-    if not parts:
-        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in ("path", *LANDED_FIELDS)]))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    tasks = max(min(len(files), 4 * spark.sparkContext.defaultParallelism), -(-len(files) // FILES_PER_TASK), 1)
+    named = spark.createDataFrame([(path,) for path in files], "path string").repartition(tasks)
+    return named.mapInArrow(_read_files, ", ".join(f"{name} string" for name in _ROWS.names))

@@ -93,3 +93,14 @@ def test_quoted_fields_may_hold_line_breaks(spark, scratch):
     rows = read_landing_folder(spark, landing).collect()
     assert Counter((r.path.rsplit("/", 1)[-1], r.date, r.open, r.close) for r in rows) == Counter(
         (name, *bar) for name in ("Seen.csv", "_hidden.csv") for bar in (("2021-01-01", "1", "2"), ("2021-01-02", "3", "4")))
+
+
+def test_a_folder_of_many_files_is_read_in_one_pass(spark, scratch):
+    landing = os.path.join(scratch, "prices")
+    # Made-up price files for the test.
+    for number in range(60):
+        _write(landing, f"Coin {number}.csv", f"Close,Date,Open,High,Low\n{number},2021-01-01,1,1,\n")
+    rows = read_landing_folder(spark, landing)
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Scan csv" not in plan
+    assert sorted((int(r.close), r.low) for r in rows.collect()) == [(number, None) for number in range(60)]

@@ -92,9 +92,8 @@ def load_folder(spark: SparkSession, folder: str, warehouse: str) -> FolderLoad:
     counts are logged.
     """
     rows = read_landing_folder(spark, folder)
-    bars = clean_landed_rows(rows)
-    appended = append_raw(spark, warehouse, bars)
-    counts = ingest_counts(rows, bars)
+    appended = append_raw(spark, warehouse, clean_landed_rows(rows))
+    counts = ingest_counts(rows, appended)  # what was written is what cleaning kept
     done = counts.first()
     log.info("loaded %s: %s", folder, done.asDict())
     return FolderLoad(appended, spark.createDataFrame([done], counts.schema))

@@ -38,6 +38,14 @@ def test_every_token_hot_with_tiny_chunks(spark, data_dir):
     assert plain == split and sum(plain.values()) > 100
 
 
+def test_a_token_of_over_a_million_bars_is_split_by_default(spark):
+    price = F.lit(1).cast("decimal(20,8)")
+    raw = spark.range(1_000_001).select(
+        "id", F.lit("Hot").alias("token_name"), F.expr("date_add(date'2000-01-01', cast(id % 9000 as int))").alias("date"),
+        *[price.alias(name) for name in ("open", "high", "low", "close")], F.lit(1).cast("long").alias("volume"), F.lit("USD").alias("currency"))
+    assert "_chunk" in daily_prices(raw)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_global_position_is_a_dense_total_order(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("k"), F.col("id"))
     positioned, total = with_global_position(df, [F.col("k"), F.col("id")])

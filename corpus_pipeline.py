@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricebars.llm.benchmarks import contaminated_words
 from pricebars.llm.bpe import encode_texts, load_tokenizer
+from pricebars.llm.graph import key_filter, may_hold
 from pricebars.llm.near_text import near_text_classes
 from pricebars.llm.private_data import private_spans, redacted
 from pricebars.llm.toxicity import fit_toxicity, toxicity_scores
@@ -34,18 +36,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One row of each group of near-equal documents, one with the smallest id; texts without words all stay."""
-    rows = with_id_key(near_text_classes(docs))
-    alone = [F.when(F.col("class").isNull(), F.col(key)).alias(f"own_{key}") for key in ROW_KEY]
+    """One row of each group of near-equal documents, one with the smallest id; texts without words all stay.
+
+    What stays is decided on keys.  Only rows that go, or that repeat, are then shuffled with their texts.
+    """
+    rows = with_id_key(near_text_classes(docs)).where("class is not null")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW_KEY)).alias("first")
-    kept = rows.groupBy("class", *alone).agg(first).select(*(f"first.{key}" for key in ROW_KEY), F.col("class").isNull().alias("wordless"))
+    stay = rows.groupBy("class").agg(first).select(*(f"first.{key}" for key in ROW_KEY), F.lit(True).alias("stays"))
+    unsettled = (
+        rows.groupBy(*ROW_KEY).agg(F.count("*").alias("rows")).join(stay, ROW_KEY, "left")
+        .where("stays is null or rows > 1").select(*ROW_KEY, F.coalesce("stays", F.lit(False)).alias("stays")).checkpoint()
+    )
+    listed = spark.sparkContext.broadcast(key_filter(unsettled.select(F.xxhash64(*ROW_KEY).alias("key")), "key"))
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(listed.value, keys.to_numpy()))
+
+    keyed = with_id_key(docs.withColumn("text_key", F.xxhash64("text"))).withColumn("listed", may_be_listed(F.xxhash64(*ROW_KEY)))
     # rows can repeat whole: one of them stays, whichever order they come in
-    copies = Window.partitionBy(*ROW_KEY, "copy").orderBy(F.xxhash64(*docs.columns))
-    return (
-        with_id_key(docs.withColumn("text_key", F.xxhash64("text"))).join(kept, ROW_KEY)
-        .withColumn("copy", F.when(F.col("wordless"), F.monotonically_increasing_id()))
-        .withColumn("number", F.row_number().over(copies)).where("number = 1").select(*docs.columns)
+    copies = Window.partitionBy(*ROW_KEY).orderBy(F.xxhash64(*docs.columns))
+    judged = (
+        keyed.where("listed").join(unsettled, ROW_KEY, "left").where("stays is null or stays")
+        .withColumn("number", F.row_number().over(copies)).where("stays is null or number = 1")
     )
+    return keyed.where("not listed").select(*docs.columns).unionByName(judged.select(*docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -22,10 +22,10 @@ def key_filter(keys: DataFrame, column: str, bits: int = FILTER_BITS) -> np.ndar
         .select(F.shiftrightunsigned(cell, 6).alias("word"), F.expr(f"shiftleft(1L, cast(pmod({column}, 64) as int))").alias("bit"))
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     table = np.zeros(bits // 64, dtype=np.int64)
-    table[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
+    table[words["word"].to_numpy()] = words["bits"].to_numpy()
     return table.view(np.uint64)
 
 

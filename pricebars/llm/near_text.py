@@ -251,6 +251,7 @@ def near_text_classes(
         .withColumn("crowd", F.xxhash64("members", "least", "all"))  # entries of the same sets are one crowd
     )
     meetings = entries.mapInArrow(pair, "a long, b long, crowded boolean").distinct().checkpoint()
+    counted.destroy()
     candidates = components(_sketched(rows.select("text"), meetings, shingle, percent)).checkpoint()
     in_cluster = spark.sparkContext.broadcast(key_filter(candidates, "id"))
 
@@ -267,6 +268,7 @@ def near_text_classes(
                 names=["doc_id", "text_key", "n_shingles", "id", "tokens"])
 
     keyed = rows.mapInArrow(gather, "doc_id long, text_key long, n_shingles long, id long, tokens binary").checkpoint()
+    in_cluster.destroy()
     clustered = keyed.where("tokens is not null").groupBy("id").agg(F.first("tokens").alias("tokens")).join(candidates, "id")
     parts = candidates.groupBy("component").agg(F.count("*").alias("members"))
     links = components(_verified(clustered, parts, percent))
@@ -309,6 +311,7 @@ def _sketched(texts: DataFrame, meetings: DataFrame, shingle: int, percent: int)
         return pd.DataFrame(sketch_forest(block["id"].to_numpy(), block["size"].to_numpy(), block["sketch"].tolist(), percent), columns=["a", "b"], dtype="int64")
 
     drawn = texts.mapInArrow(draw, "id long, size long, sketch binary").groupBy("id").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")).checkpoint()
+    met.destroy()
     side = lambda name: drawn.select(F.col("id").alias(name), F.col("size").alias(f"size_{name}"), F.col("sketch").alias(f"sketch_{name}"))
     near = pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(compare, "a long, b long")
     sizes = crowds.groupBy("crowd").agg(F.count("*").alias("members"))

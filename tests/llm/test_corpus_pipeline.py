@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, source string"
@@ -29,3 +31,11 @@ def test_only_contaminated_rows_go(spark, scratch):
     rows = [(1, "so " + LONG, "a"), (1, OTHER, "a"), (None, LONG, "a"), (None, OTHER, "a"), (2, None, "a"), (None, None, "a")]
     found = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), scratch).collect()
     assert Counter(map(tuple, found)) == Counter([rows[1], *rows[3:]])
+
+
+def test_documents_that_stand_alone_are_not_shuffled(spark):
+    words = [F.concat(F.lit(f"w{i}x"), F.col("doc_id")) for i in range(20)]
+    docs = spark.range(0, 40, 1, 4).select(F.col("id").alias("doc_id"), F.spark_partition_id().alias("part"))
+    docs = docs.withColumn("text", F.concat_ws(" ", *words))
+    found = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert Counter(r[0] == r[1] for r in found.select("part", F.spark_partition_id()).collect()) == {True: 40}

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars.operators.audits import first_loads_of_copies
-from pricebars.operators.sequence import reuse_once
+from pricebars.operators.sequence import reuse_once, stored_once
 from pricebars.plans.incremental import merge_daily, merge_monthly, merge_weekly
 from pricebars.schema import BAR_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RAW_TABLE
 from pricebars.sources.tables import create_raw_table, numbered_rows, read_table, table_path
@@ -21,19 +21,20 @@ from pricebars.sources.versions import Version, commit, current_version, read_ve
 
 
 def _with_changed_months(
-    spark: SparkSession, warehouse: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, warehouse: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame],
+    settle: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
 ) -> tuple[Version | None, tuple[tuple[str, str], ...]]:
-    """The raw table's version and the folders of its next one, where ``change`` has rewritten the months of the ``touched`` rows.
+    """The raw table's version and the folders of its next one, where ``change``, then ``settle`` within each token day, has rewritten the months of the ``touched`` rows.
 
     A table that is still one plain folder is rewritten whole the first time.  Only month names reach the driver.
     """
     path = table_path(warehouse, RAW_TABLE)
     version = current_version(spark, path)
     if version is None:
-        return None, staged_folders(change(read_table(spark, warehouse, RAW_TABLE)), path)
+        return None, staged_folders(change(read_table(spark, warehouse, RAW_TABLE)), path, settle)
     months = {r[0] for r in touched.select(stored_month(F.col("date"))).distinct().collect()}
     kept = tuple(part for part in version.folders if part[0] not in months)
-    return version, kept + staged_folders(change(read_version(spark, version, RAW_SCHEMA, months)), path)
+    return version, kept + staged_folders(change(read_version(spark, version, RAW_SCHEMA, months)), path, settle)
 
 
 def upsert_raw(spark: SparkSession, warehouse: str, bars: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
@@ -45,13 +46,17 @@ def upsert_raw(spark: SparkSession, warehouse: str, bars: DataFrame, loaded_at:
     """
     create_raw_table(spark, warehouse)
     rows, _, _ = numbered_rows(read_table(spark, warehouse, RAW_TABLE), bars, loaded_at)
-    rows = reuse_once(rows)  # ids must not change while the rows are written
-    if rows.take(1):
-        days = rows.select("token_name", "date").distinct()
-        version, folders = _with_changed_months(
-            spark, warehouse, rows,
-            lambda stored: stored.join(days, ["token_name", "date"], "left_anti").select(*RAW_COLUMNS).unionByName(rows))
-        commit(spark, table_path(warehouse, RAW_TABLE), version, folders)
+
+    def replace(both: DataFrame, day: WindowSpec) -> DataFrame:
+        replaced = F.max("is_new").over(day) & F.col("token_name").isNotNull() & F.col("date").isNotNull()
+        return both.withColumn("replaced", replaced).where("is_new or not replaced").drop("is_new", "replaced")
+
+    with stored_once(rows) as new:  # ids must not change while the rows are written
+        if new.take(1):
+            version, folders = _with_changed_months(
+                spark, warehouse, new,
+                lambda stored: stored.select(*RAW_COLUMNS, F.lit(False).alias("is_new")).unionByName(new.withColumn("is_new", F.lit(True))), replace)
+            commit(spark, table_path(warehouse, RAW_TABLE), version, folders)
     return read_table(spark, warehouse, RAW_TABLE)
 
 

@@ -9,7 +9,7 @@ from pricebars import jobs
 from pricebars.operators.daily import daily_prices
 from pricebars.operators.rollups import monthly_summary, weekly_summary
 from pricebars.plans import corrections
-from pricebars.plans.incremental import read_bucketed, write_bucketed
+from pricebars.plans.incremental import read_bucketed, replace_buckets, write_bucketed
 from pricebars.schema import BAR_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS, RAW_TABLE, WEEKLY_COLUMNS
 from pricebars.sources.tables import append_raw, read_table, table_path, write_table
 
@@ -90,3 +90,16 @@ def test_no_bars_write_nothing(spark, scratch, data_dir):
     files = lambda: sorted(os.listdir(table_path(scratch, RAW_TABLE)))
     before = files()
     assert append_raw(spark, scratch, bars).count() == 0 and files() == before
+
+
+def test_changes_leave_no_copy_of_their_rows(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.001")
+    seed(spark, tables, scratch)
+    bars = jobs.clean_quote_rows(spark, tables)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    append_raw(spark, scratch, bars)
+    corrections.upsert_raw(spark, scratch, bars)
+    replace_buckets(spark, bars, os.path.join(scratch, "bars"), 4)
+    assert set(os.listdir(folder)) == before
+    assert rows_of(spark.read.parquet(os.path.join(scratch, "bars")), BAR_COLUMNS) == rows_of(bars, BAR_COLUMNS)

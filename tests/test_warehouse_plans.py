@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -130,3 +131,22 @@ def test_reports_are_sorted(spark, tables):
     assert risk == sorted(risk)
     recovery = [(r.token_name, r.months_after_crash) for r in jobs.crash_recovery_report(spark, tables).collect()]
     assert recovery == sorted(recovery)
+
+
+def test_landed_rows_are_read_once_for_all_batches(spark, scratch):
+    # Made-up price rows for the test.
+    paths = [f"prices/T{day}.csv" for day in range(1, 5)]
+    files = spark.createDataFrame([(path, datetime(2022, 1, day, 12)) for day, path in enumerate(paths, 1)], "path string, landed_at timestamp")
+    landed = [(path, "2021-01-01", *["1"] * 5, "USD", None) for path in paths]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    schema = "path string, date string, open string, high string, low string, close string, volume string, currency string, marketcap string"
+    rows = spark.createDataFrame(landed, schema).mapInArrow(seen, schema)
+    assert incremental.incremental_load(spark, files, rows, f"{scratch}/warehouse", f"{scratch}/state") == 4
+    assert read.value == 4
+    assert read_table(spark, f"{scratch}/warehouse", "raw_token_prices").count() == 4

@@ -1,13 +1,15 @@
 """Streaming maintenance ends with the batch results, across a restart."""
 
+import datetime as dt
 import os
+import pathlib
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricebars import jobs
-from pricebars.schema import DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS
+from pricebars.schema import DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
 from pricebars.streaming import ingest, maintain
 from pricebars.sources.tables import create_raw_table, read_table
 
@@ -81,3 +83,16 @@ def test_ingest_stream_loads_each_file_once(spark, scratch):
     assert Counter(r.token_name for r in raw) == {"A": 2, "_B": 1, "D": 1, "E": 1}
     assert len({r.id for r in raw}) == 5
     assert [r.volume for r in raw if r.token_name == "D"] == [2]
+
+
+def test_day_counts_grow_without_rewriting_earlier_batches(spark, scratch):
+    feed, warehouse, checkpoint = (os.path.join(scratch, n) for n in ("feed", "warehouse", "checkpoint"))
+    day, files = dt.date(2021, 1, 1), []
+    for number, tokens in enumerate((["A", None, "B"], ["A", None, "C"])):
+        rows = [(number * 10 + i, token, token and day, *[None] * 4, 1, None, dt.datetime(2023, 1, 1 + number)) for i, token in enumerate(tokens)]
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(os.path.join(feed, f"load-{number}"))
+        maintain.duplicate_day_counts(maintain.raw_row_stream(spark, feed + "/*"), warehouse, checkpoint).awaitTermination()
+        files.append({f.name for f in pathlib.Path(warehouse).rglob("*.parquet")})
+    counts = maintain.read_stored(spark, warehouse, "duplicate_day_counts", ["token_name", "date", "rows"])
+    assert Counter(map(tuple, counts.collect())) == Counter([("A", day, 2), (None, None, 2), ("B", day, 1), ("C", day, 1)])
+    assert files[0] < files[1]

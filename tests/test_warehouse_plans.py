@@ -150,3 +150,13 @@ def test_landed_rows_are_read_once_for_all_batches(spark, scratch):
     assert incremental.incremental_load(spark, files, rows, f"{scratch}/warehouse", f"{scratch}/state") == 4
     assert read.value == 4
     assert read_table(spark, f"{scratch}/warehouse", "raw_token_prices").count() == 4
+
+
+def test_a_bucket_is_written_as_one_file(spark, scratch):
+    rows = spark.range(1000).select(F.concat(F.lit("T"), F.col("id") % 50).alias("token_name"), "id").repartition(8)
+    for write in (incremental.write_bucketed, lambda df, path: incremental.replace_buckets(spark, df, path, incremental.DEFAULT_BUCKETS)):
+        path = os.path.join(scratch, f"t{write.__name__.strip('<>')}")
+        write(rows, path)
+        files = [name for _, _, names in os.walk(path) for name in names if name.endswith(".parquet")]
+        assert len(files) == spark.read.parquet(path).select("token_bucket").distinct().count()
+        assert spark.read.parquet(path).count() == 1000

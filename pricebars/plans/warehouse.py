@@ -16,6 +16,7 @@ the step it was running.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -28,7 +29,7 @@ from pricebars.operators.reports import crash_recovery, volatility_index, volume
 from pricebars.operators.rollups import monthly_summary, weekly_summary
 from pricebars.schema import DAILY_TABLE, MONTHLY_TABLE, RAW_TABLE, WEEKLY_TABLE
 from pricebars.sources.landing import read_landing_folder
-from pricebars.sources.tables import append_raw, read_table, write_table
+from pricebars.sources.tables import append_raw, read_table, table_exists, table_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -111,10 +112,12 @@ def files_to_reports(spark: SparkSession, folder: str, warehouse: str) -> tuple[
     return _count_rows(spark, [(RAW_TABLE, raw_rows)]).unionByName(layers), load.counts
 
 
-def _create_or_keep(df: DataFrame, warehouse: str, name: str) -> bool:
-    """Create table ``name``; False when it already exists and was left as it was."""
+def _create_or_keep(build: Callable[[], DataFrame], spark: SparkSession, warehouse: str, name: str) -> bool:
+    """Create table ``name``; False when it already exists and was left as it was, and then nothing is built."""
+    if table_exists(spark, table_path(warehouse, name)):
+        return False
     try:
-        write_table(df, warehouse, name, "errorifexists")
+        write_table(build(), warehouse, name, "errorifexists")
     except AnalysisException as error:
         if "PATH_ALREADY_EXISTS" in str(error) or "already exists" in str(error):
             return False
@@ -129,9 +132,10 @@ def load_and_build(spark: SparkSession, bars: DataFrame, warehouse: str) -> dict
     append_raw(spark, warehouse, bars)
     outcome = {RAW_TABLE: "appended"}
     raw = read_table(spark, warehouse, RAW_TABLE)
-    outcome[DAILY_TABLE] = "created" if _create_or_keep(daily_prices(raw), warehouse, DAILY_TABLE) else "failed_exists"
+    created = _create_or_keep(lambda: daily_prices(raw), spark, warehouse, DAILY_TABLE)
+    outcome[DAILY_TABLE] = "created" if created else "failed_exists"
     daily = read_table(spark, warehouse, DAILY_TABLE)
-    created = _create_or_keep(weekly_summary(daily), warehouse, WEEKLY_TABLE)
+    created = _create_or_keep(lambda: weekly_summary(daily), spark, warehouse, WEEKLY_TABLE)
     outcome[WEEKLY_TABLE] = "created" if created else "failed_exists"
     write_table(monthly_summary(daily), warehouse, MONTHLY_TABLE, "overwrite")
     outcome[MONTHLY_TABLE] = "replaced"

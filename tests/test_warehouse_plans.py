@@ -1,19 +1,22 @@
 """Warehouse refresh, write modes, merges and restartable batch loading."""
 
+import datetime as dt
 import os
 from collections import Counter
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricebars import jobs
 from pricebars.operators.daily import daily_prices
 from pricebars.operators.rollups import monthly_summary, weekly_summary
-from pricebars.plans import incremental
+from pricebars.plans import incremental, warehouse
 from pricebars.plans.warehouse import warehouse_refresh, write_mode_rerun
-from pricebars.schema import DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS, WEEKLY_COLUMNS
+from pricebars.schema import BAR_COLUMNS, DAILY_COLUMNS, MONTHLY_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, WEEKLY_COLUMNS
 from pricebars.sources.tables import read_table, write_table
 
 
@@ -152,6 +155,16 @@ def test_landed_rows_are_read_once_for_all_batches(spark, scratch):
     assert read_table(spark, f"{scratch}/warehouse", "raw_token_prices").count() == 4
 
 
+def test_a_refused_table_is_not_built(spark, scratch, monkeypatch):
+    built = []
+    monkeypatch.setattr(warehouse, "daily_prices", lambda raw: built.append(1) or daily_prices(raw))
+    bar = ("A", dt.date(2021, 1, 1), *[Decimal(1)] * 4, 1, "USD")
+    bars = spark.createDataFrame([bar], StructType([RAW_SCHEMA[name] for name in BAR_COLUMNS]))
+    done = {row.table_name: tuple(row)[1:] for row in warehouse.write_mode_rerun(spark, bars, scratch).collect()}
+    assert done["daily_token_prices"] == (1, 1, "failed_exists") and done["raw_token_prices"] == (1, 2, "appended")
+    assert len(built) == 1
+
+
 def test_a_bucket_is_written_as_one_file(spark, scratch):
     rows = spark.range(1000).select(F.concat(F.lit("T"), F.col("id") % 50).alias("token_name"), "id").repartition(8)
     for write in (incremental.write_bucketed, lambda df, path: incremental.replace_buckets(spark, df, path, incremental.DEFAULT_BUCKETS)):

@@ -82,7 +82,7 @@ class LandedPriceFiles(DataSource):
         return "path string, modified timestamp"
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ArrivalReader(self.options["path"], int(self.options.get("filesPerPartition", 64)))
+        return _ArrivalReader(self.options["path"], int(self.options.get("filesPerPartition", 10_000)))
 
 
 def file_arrivals(spark: SparkSession, folder: str) -> DataFrame:

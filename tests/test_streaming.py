@@ -96,3 +96,10 @@ def test_day_counts_grow_without_rewriting_earlier_batches(spark, scratch):
     counts = maintain.read_stored(spark, warehouse, "duplicate_day_counts", ["token_name", "date", "rows"])
     assert Counter(map(tuple, counts.collect())) == Counter([("A", day, 2), (None, None, 2), ("B", day, 1), ("C", day, 1)])
     assert files[0] < files[1]
+
+
+def test_arrivals_of_many_files_are_one_task(scratch):
+    for number in range(200):
+        open(os.path.join(scratch, f"{number}.csv"), "w").close()
+    tasks = ingest.LandedPriceFiles({"path": scratch}).streamReader(None).partitions({}, {})
+    assert [len(task.files) for task in tasks] == [200]
